@@ -5,21 +5,24 @@ table per name (``click_log.parquet``, ``item_feed.parquet``,
 ``click_messages.parquet``, ``item_messages.parquet``, ``staged_clicks.parquet``,
 ``prod_clicks.parquet``), and returns a DataFrame.  Jobs that write (quarantine,
 staging, topics, stream sinks) write under the session's shared checkpoint
-folder.  Where a job's result can be stated in SQL, the SQL sits beside it in
-``<job name>.sql`` and the tests compare the two.
+folder.  Where a job's result can be stated in SQL, the statement sits beside
+the job, in the sibling ``*_sql.py`` module, as ``<JOB NAME>_SQL``; the tests
+run it in DuckDB over the same tables and compare.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+import importlib
 
+_SQL_MODULES = ("cleansing_sql", "joins_sql", "checks_sql", "reports_sql", "messages_sql", "streams_sql")
 
-def reference_sql(name: str) -> str:
-    """The SQL statement of a job's expected result, written for DuckDB over the same tables."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
-
-def reference_sql_names() -> list[str]:
-    return sorted(
-        p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )
+def reference_sql_statements() -> dict[str, str]:
+    """Every job's reference SQL statement (DuckDB dialect), by job name."""
+    out: dict[str, str] = {}
+    for mod in _SQL_MODULES:
+        module = importlib.import_module(f"{__name__}.{mod}")
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and isinstance(value, str):
+                out[attr[: -len("_SQL")].lower()] = value.strip()
+    return out
