@@ -35,11 +35,19 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def pattern_regex(pattern: str) -> tuple[str, list[str]]:
-    """Translate a date-time pattern into an anchored regex and its group fields."""
+    """Translate a date-time pattern into an anchored regex and its fields, in order.
+
+    Adjacent fields (``yyyyMMdd``) are refused: fields must be separated by
+    non-digit literals.
+    """
     regex, fields = [], []
+    previous_was_field = False
     for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", pattern):
         token = run.group(0)
         if token[0].isalpha():
+            if previous_was_field:
+                raise ValueError(f"fields must be separated by literals in {pattern!r}")
+            previous_was_field = True
             if token not in _PATTERN_FIELDS:
                 raise ValueError(f"unsupported pattern letters {token!r} in {pattern!r}")
             field, rx = _PATTERN_FIELDS[token]
@@ -48,6 +56,7 @@ def pattern_regex(pattern: str) -> tuple[str, list[str]]:
             fields.append(field)
             regex.append(rx)
         else:
+            previous_was_field = False
             regex.append(re.escape(token))
     missing = {"year", "month", "day"} - set(fields)
     if missing:
@@ -58,11 +67,19 @@ def pattern_regex(pattern: str) -> tuple[str, list[str]]:
 def parse_timestamp(c: ColumnOrName, pattern: str, tz: str = "UTC") -> Column:
     """Read text as a timestamp in zone ``tz``; NULL when it does not fit ``pattern`` exactly.
 
-    Leading and trailing spaces are removed first.
+    Leading and trailing spaces are removed first.  One regular-expression
+    match validates the shape; the digit runs are then taken apart with a
+    single split (the pattern's fields are digit runs between non-digit
+    literals), so each value is scanned twice, not once per field.
     """
     regex, fields = pattern_regex(pattern)
     text = trim_spaces(_col(c))
-    part = {f: F.regexp_extract(text, regex, i + 1).cast("int") for i, f in enumerate(fields)}
+    # Gate the text, not the result: the split then stays one shared
+    # subexpression instead of being re-evaluated inside a conditional branch.
+    fitting = F.when(text.rlike(regex), text)
+    digits = F.split(fitting, r"[^0-9]+")
+    first = 0 if pattern[:1].isalpha() else 1
+    part = {f: F.get(digits, first + i).cast("int") for i, f in enumerate(fields)}
     zero = F.lit(0)
     ts = F.try_make_timestamp_ltz(
         part["year"],
@@ -73,7 +90,7 @@ def parse_timestamp(c: ColumnOrName, pattern: str, tz: str = "UTC") -> Column:
         part.get("second", zero),
         F.lit(tz),
     )
-    return F.when(text.rlike(regex), ts)
+    return ts
 
 
 def parse_decimal(c: ColumnOrName, to: str = "double") -> Column:
