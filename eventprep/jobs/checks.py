@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventprep.jobs.tables import TableFolder
 from eventprep.operators import quality
+from eventprep.operators.compare import key_changes
 from eventprep.operators.compare import table_diff as _table_diff
 from eventprep.operators.dedup import first_per_key
 from eventprep.operators.dedup import latest_per_key as _latest_per_key
@@ -53,3 +54,9 @@ def table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rows found only in staging or only in production."""
     tables = TableFolder(tables_dir)
     return _table_diff(tables.staged_clicks(spark), tables.prod_clicks(spark), "staging", "production")
+
+
+def promotion_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys production would gain, change, keep or lose if staging replaced it."""
+    tables = TableFolder(tables_dir)
+    return key_changes(tables.staged_clicks(spark), tables.prod_clicks(spark), list(STAGING.key_columns))

@@ -58,3 +58,22 @@ WITH s AS (SELECT DISTINCT {STAGING_COLUMNS} FROM staged_clicks),
 SELECT 'staging' AS side, * FROM (SELECT * FROM s EXCEPT SELECT * FROM p) a
 UNION ALL
 SELECT 'production' AS side, * FROM (SELECT * FROM p EXCEPT SELECT * FROM s) b"""
+
+PROMOTION_IMPACT_SQL = f"""
+WITH u AS (
+  SELECT {STAGING_COLUMNS}, 1 AS is_new FROM staged_clicks
+  UNION ALL SELECT {STAGING_COLUMNS}, 0 AS is_new FROM prod_clicks),
+variants AS (
+  SELECT session_id, item_id, count(*) AS n
+  FROM (SELECT DISTINCT {STAGING_COLUMNS} FROM u) d
+  GROUP BY session_id, item_id),
+per_key AS (
+  SELECT u.session_id, u.item_id, sum(is_new) AS n_new, count(*) AS n_all, any_value(v.n) AS n_variants
+  FROM u JOIN variants v
+    ON u.session_id IS NOT DISTINCT FROM v.session_id AND u.item_id IS NOT DISTINCT FROM v.item_id
+  GROUP BY u.session_id, u.item_id)
+SELECT CASE WHEN n_new = n_all THEN 'added' WHEN n_new = 0 THEN 'removed'
+            WHEN n_variants = 1 THEN 'unchanged' ELSE 'changed' END AS change,
+       count(*) AS keys, CAST(sum(n_new) AS BIGINT) AS new_rows
+FROM per_key
+GROUP BY 1"""

@@ -43,3 +43,34 @@ def bag_diff(
         *cols,
         F.explode(F.array_repeat(F.lit(0), F.abs(F.col("__w")).cast("int"))).alias("__rep"),
     ).drop("__rep")
+
+
+def key_changes(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
+    """What replacing ``old`` with ``new`` does to each key, summarised per kind of change.
+
+    A key is ``added`` (only in ``new``), ``removed`` (only in ``old``),
+    ``unchanged`` (in both, every row equal in all columns) or ``changed``.
+    Output: ``change``, ``keys`` and ``new_rows`` (rows of ``new`` behind those
+    keys).  One keyed aggregation over both tables, no join: a key's rows are
+    all equal exactly when the smallest and largest whole row coincide.
+    """
+    cols = new.columns
+    row = F.struct(*[F.col(c) for c in cols])
+    both = new.select(*cols).withColumn("__new", F.lit(1)).unionByName(
+        old.select(*cols).withColumn("__new", F.lit(0))
+    )
+    per_key = both.groupBy(*keys).agg(
+        F.sum("__new").alias("__n_new"),
+        F.count(F.lit(1)).alias("__n"),
+        (F.min(row) == F.max(row)).alias("__same"),
+    )
+    change = (
+        F.when(F.col("__n_new") == F.col("__n"), F.lit("added"))
+        .when(F.col("__n_new") == 0, F.lit("removed"))
+        .when(F.col("__same"), F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return (
+        per_key.groupBy(change.alias("change"))
+        .agg(F.count(F.lit(1)).alias("keys"), F.sum("__n_new").cast("bigint").alias("new_rows"))
+    )

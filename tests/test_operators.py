@@ -209,3 +209,16 @@ def test_reports(spark):
     assert summary["B"].clicks == 12 and summary["B"].items == 12 and summary["B"].clicked_value == 120.0
     days = {(r.department_name, r.day): r.clicks for r in reports.clicks_by_department_day(prod).collect()}
     assert days[("toys", dt.date(2026, 3, 1))] == 15
+
+
+def test_key_changes(spark):
+    from eventprep.operators.compare import key_changes
+
+    old = spark.createDataFrame([("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x"), ("d", 1, None)], "k string, j int, v string")
+    new = spark.createDataFrame(
+        [("a", 1, "x"), ("b", 1, "y"), ("c", 1, "x"), ("c", 1, "x"), ("d", 1, None), ("e", 1, "z"), ("b", 1, "x")],
+        "k string, j int, v string",
+    )
+    got = {r.change: (r.keys, r.new_rows) for r in key_changes(new, old, ["k", "j"]).collect()}
+    assert got == {"unchanged": (3, 4), "changed": (1, 2), "added": (1, 1)}
+    assert {r.change for r in key_changes(old, new, ["k", "j"]).collect()} == {"unchanged", "changed", "removed"}
