@@ -12,6 +12,7 @@ from eventprep.plans.cleanse import cleanse
 from eventprep.plans.enrich import enrich
 from eventprep.plans.gate import promote_if_clean
 from eventprep.sources.files import read_declared, write_files
+from eventprep.sources.tables import SnapshotTable
 from eventprep.spec import CLICKS, ITEMS, STAGING_SCHEMA
 
 
@@ -82,7 +83,7 @@ def run_batch_load(
     failed gate unless ``raise_on_failure`` is false.
     """
     counts = stage_batch(spark, clicks_path, items_path, targets, fmt, tz)
-    staging = targets.staging.read(spark)
+    staging = targets.staging if isinstance(targets.staging, SnapshotTable) else targets.staging.read(spark)
     try:
         gate = promote_if_clean(spark, staging, targets.production, raise_on_failure=raise_on_failure)
     except QualityCheckError as exc:
