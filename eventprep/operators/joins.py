@@ -41,3 +41,28 @@ def join_on_key(
     left_rest = [c for c in left.columns if c != key]
     right_rest = [c for c in right.columns if c != key]
     return joined.select(key, *left_rest, *right_rest)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", buckets: int = 8, salt_by: list[str] | None = None
+) -> DataFrame:
+    """:func:`join_on_key` with a hot key's left rows spread over ``buckets`` partitions.
+
+    Each left row gets a salt from a hash of ``salt_by`` (default: all its
+    columns) and each right row is repeated once per salt, so a key holding a
+    large share of the left side is joined by ``buckets`` tasks instead of one.
+    Meant for streaming joins, where adaptive skew handling does not apply;
+    the right side should be the smaller one.  Only ``inner`` and ``left``
+    joins keep their meaning.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("a salted join keeps its meaning only for 'inner' and 'left' joins")
+    if buckets <= 1:
+        return join_on_key(left, right, key, how)
+    salt_cols = [F.col(c) for c in (salt_by or left.columns)]
+    salted_left = left.withColumn("__salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)).cast("int"))
+    salted_right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    joined = salted_left.join(salted_right, on=[key, "__salt"], how=how)
+    left_rest = [c for c in left.columns if c != key]
+    right_rest = [c for c in right.columns if c != key]
+    return joined.select(key, *left_rest, *right_rest)

@@ -2,6 +2,8 @@
 
 * :func:`start_files` -- append to a folder of files with Spark's file sink,
   exactly once through its commit log.
+* :func:`start_jdbc_batches` -- stream into a database table, appending each
+  micro-batch idempotently by batch id (or replacing the table).
 * :func:`start_batch_partitions` -- write each micro-batch into its own
   ``batch_id=N`` partition, either replacing it (dynamic partition
   overwrite, so a replayed micro-batch replaces its own rows) or appending
@@ -78,6 +80,36 @@ def start_batch_partitions(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_jdbc_batches(
+    stream: DataFrame,
+    table,
+    checkpoint: str,
+    mode: str = "append",
+    output_mode: str = "append",
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Stream into a JDBC table (a :class:`~eventprep.sources.jdbc.JdbcTable`).
+
+    ``mode="append"`` (default) appends each micro-batch idempotently, tagged
+    with its batch id; ``mode="overwrite"`` replaces the whole table with every
+    micro-batch, so only the last micro-batch survives -- use it only when one
+    micro-batch carries everything.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if mode == "append":
+            table.replace_batch(spark, batch, batch_id)
+        else:
+            table.replace(spark, batch)
+
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return _trigger(writer, available_now, interval).start()
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait for ``availableNow`` queries to finish; raise if any failed."""
     for q in queries:

@@ -222,3 +222,17 @@ def test_key_changes(spark):
     got = {r.change: (r.keys, r.new_rows) for r in key_changes(new, old, ["k", "j"]).collect()}
     assert got == {"unchanged": (3, 4), "changed": (1, 2), "added": (1, 1)}
     assert {r.change for r in key_changes(old, new, ["k", "j"]).collect()} == {"unchanged", "changed", "removed"}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from eventprep.operators.joins import salted_join
+
+    left = spark.createDataFrame([(f"s{i}", "HOT" if i % 3 else f"k{i}") for i in range(60)] + [("x", None)], "s string, k string")
+    right = spark.createDataFrame([("HOT", 1), ("k3", 2), ("k6", 3), ("zz", 4)], "k string, v int")
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, join_on_key(left, right, "k", how).collect()), key=repr)
+        salted = salted_join(left, right, "k", how, 5, salt_by=["s"])
+        assert salted.columns == ["k", "s", "v"]
+        assert sorted(map(tuple, salted.collect()), key=repr) == plain
+    with pytest.raises(ValueError):
+        salted_join(left, right, "k", "full")

@@ -125,3 +125,27 @@ def test_cleansing_quarantine_keeps_every_rejected_record(spark, split_topics, s
     assert rejected.select("msg_offset").distinct().count() == rejected.count()
     kept = cleansed_table(spark, folders, CLICKS, schema)
     assert kept.groupBy("session_id", "item_id").count().where("count > 1").count() == 0
+
+
+def test_stream_staging_into_a_database_table_is_idempotent(spark, scratch):
+    from eventprep.sources.jdbc import JdbcTable
+
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{scratch}/derby.log")
+    table = JdbcTable(
+        f"jdbc:derby:{scratch}/db;create=true", "STAGING", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+        push_down_predicate=False,
+    )
+    clicks = FolderTopic(f"{scratch}/clicks", max_files_per_trigger=1)
+    items = FolderTopic(f"{scratch}/items", max_files_per_trigger=1)
+    # Made-up click and item records in the plain message form.
+    publish_file(spark, clicks.path, "c", [(1, 5, "1,03/01/2026 0:05,Web,K1,V1,P1,Direct")])
+    publish_file(spark, clicks.path, "c", [(2, 9, "2,03/01/2026 0:09,iOS,K2,V2,P1,Email")])
+    publish_file(spark, items.path, "i", [(1, 1, "P1,5,T1,Toys")])
+    run_stream_staging(spark, clicks, items, f"{scratch}/load", staging_table=table)
+    rows = table.read(spark).collect()
+    assert sorted(r.id for r in rows) == ["1", "2"]
+    # Replaying a micro-batch (rows held outside the table) replaces its rows instead of adding them.
+    batch_id = rows[0].batch_id
+    replay = spark.createDataFrame([r for r in rows if r.batch_id == batch_id], table.read(spark).schema)
+    table.replace_batch(spark, replay.drop("batch_id"), batch_id)
+    assert sorted(r.id for r in table.read(spark).collect()) == ["1", "2"]
