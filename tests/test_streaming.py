@@ -149,3 +149,23 @@ def test_stream_staging_into_a_database_table_is_idempotent(spark, scratch):
     replay = spark.createDataFrame([r for r in rows if r.batch_id == batch_id], table.read(spark).schema)
     table.replace_batch(spark, replay.drop("batch_id"), batch_id)
     assert sorted(r.id for r in table.read(spark).collect()) == ["1", "2"]
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 30])
+def test_snapshot_join_broadcasts_only_below_its_limit(spark, sf001, scratch, limit):
+    from eventprep.jobs.streams_sql import STREAM_STATIC_ENRICH_SQL
+    from eventprep.jobs.tables import TableFolder
+    from eventprep.plans.cleanse import cleanse
+    from eventprep.spec import ITEMS
+    from eventprep.streaming.pipeline import cleansed_stream, enrich_against_snapshot
+
+    tables = TableFolder(sf001)
+    folders = StreamFolders(scratch)
+    quarantine, clean, schema = start_cleansing(spark, tables.topic("click_messages"), CLICKS, folders)
+    drain(quarantine, clean)
+    clicks = cleansed_stream(spark, folders, CLICKS, schema).select(*CLICKS.columns)
+    items = cleanse(tables.item_feed(spark), ITEMS).result
+    joined = enrich_against_snapshot(spark, clicks, items, f"{scratch}/snap", broadcast_limit=limit)
+    drain(start_files(joined, f"{scratch}/rows", f"{scratch}/ck-rows"))
+    got = spark.read.parquet(f"{scratch}/rows")
+    assert bag_mismatch(spark_rows(got), duck_rows(duck(sf001), STREAM_STATIC_ENRICH_SQL)[1]) is None
