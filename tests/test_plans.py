@@ -204,3 +204,15 @@ def test_jdbc_replace_round_trip_and_failed_write(spark, scratch):
     empty.replace(spark, spark.createDataFrame([], STAGING_SCHEMA))
     with pytest.raises(EmptyInputError):
         empty.read(spark)
+
+
+def test_command_line_batch_load(spark, scratch, raw):
+    from eventprep.cli import main
+
+    clicks, items = raw
+    clicks.where(F.col("id").isNotNull()).write.parquet(f"{scratch}/clicks")
+    items.write.parquet(f"{scratch}/items")
+    args = ["batch-load", "--clicks", f"{scratch}/clicks", "--items", f"{scratch}/items", "--out", f"{scratch}/out"]
+    assert main(args) == 0
+    assert SnapshotTable(f"{scratch}/out/production", STAGING_SCHEMA).read(spark).count() == 3
+    assert main(["batch-load", "--clicks", f"{scratch}/none", "--items", f"{scratch}/items", "--out", f"{scratch}/o2"]) == 1

@@ -169,3 +169,19 @@ def test_snapshot_join_broadcasts_only_below_its_limit(spark, sf001, scratch, li
     drain(start_files(joined, f"{scratch}/rows", f"{scratch}/ck-rows"))
     got = spark.read.parquet(f"{scratch}/rows")
     assert bag_mismatch(spark_rows(got), duck_rows(duck(sf001), STREAM_STATIC_ENRICH_SQL)[1]) is None
+
+
+def test_command_line_stream_load_reports_consistent_counts(spark, sf001, scratch, capsys):
+    import json
+
+    from eventprep.cli import main
+
+    status = main(["stream-load", "--topics-folder", sf001, "--out", scratch])
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    con = duck(sf001)
+    assert report["raw_clicks"] == con.sql("SELECT count(*) FROM click_messages").fetchall()[0][0]
+    assert report["raw_items"] == con.sql("SELECT count(*) FROM item_messages").fetchall()[0][0]
+    assert report["staged_rows"] == len(duck_rows(con, STREAM_ENRICH_CLICKS_SQL)[1])
+    assert report["duplicate_rows"] == 0
+    assert status == (0 if report["passed"] else 2)
+    assert report["production_rows"] == (report["staged_rows"] if report["passed"] else 0)
