@@ -44,3 +44,27 @@ def write_files(df: DataFrame, path: str, fmt: str = "orc", mode: str = "append"
         df.write.format(fmt).mode(mode).save(path)
     except Exception as exc:
         raise PublishError(f"writing {fmt} files to {path} failed: {exc}") from exc
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read back a folder this package wrote, with its schema; a folder never created reads as empty.
+
+    A streaming query that found nothing to process never creates its output
+    folder, and a sink folder may hold only its commit log, so the schema is
+    never inferred from the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(path)
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if missing, so a stream can watch it before the first file lands."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)

@@ -121,8 +121,13 @@ def drain(*queries: StreamingQuery) -> None:
 
 
 def read_batch_partitions(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """Rows written by :func:`start_batch_partitions`, without the batch_id column."""
-    reader = spark.read.format(fmt)
+    """Rows written by :func:`start_batch_partitions`, without the batch_id column.
+
+    With ``schema`` (including ``batch_id``) a folder that no micro-batch
+    created reads as empty.
+    """
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path).drop("batch_id")
+        from eventprep.sources.files import read_output
+
+        return read_output(spark, path, schema, fmt).drop("batch_id")
+    return spark.read.format(fmt).load(path).drop("batch_id")

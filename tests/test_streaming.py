@@ -185,3 +185,22 @@ def test_command_line_stream_load_reports_consistent_counts(spark, sf001, scratc
     assert report["duplicate_rows"] == 0
     assert status == (0 if report["passed"] else 2)
     assert report["production_rows"] == (report["staged_rows"] if report["passed"] else 0)
+
+
+def test_outputs_of_a_topic_without_rejects_or_matches_read_as_empty(spark, scratch):
+    from eventprep.spec import ITEMS
+    from eventprep.streaming.pipeline import read_quarantine
+
+    items = FolderTopic(f"{scratch}/items")
+    clicks = FolderTopic(f"{scratch}/clicks")
+    # Made-up records: every item is valid, no click names an item.
+    publish_file(spark, items.path, "i", [(1, 1, "P1,5,T1,Toys")])
+    publish_file(spark, clicks.path, "c", [(1, 1, "1,03/01/2026 0:05,Web,K1,V1,Q9,Direct")])
+    folders = run_stream_staging(spark, clicks, items, f"{scratch}/load")
+    assert read_quarantine(spark, folders, ITEMS).count() == 0
+    assert read_quarantine(spark, folders, CLICKS).count() == 0
+    from eventprep.spec import STAGING_SCHEMA
+    from eventprep.streaming.pipeline import with_batch_id
+
+    assert read_batch_partitions(spark, folders.staging(), with_batch_id(STAGING_SCHEMA)).count() == 0
+    assert read_batch_partitions(spark, f"{scratch}/never-written", with_batch_id(STAGING_SCHEMA)).count() == 0
