@@ -14,7 +14,6 @@ from __future__ import annotations
 import argparse
 import json
 import sys
-import uuid
 
 from eventprep.errors import EventPrepError, QualityCheckError
 
@@ -55,10 +54,9 @@ def run(argv: list[str] | None = None) -> dict:
     out = args.out.rstrip("/")
     production = SnapshotTable(args.production or f"{out}/production", STAGING_SCHEMA)
     if args.command == "batch-load":
-        run_id = uuid.uuid4().hex[:12]
         targets = LoadTargets(
-            click_quarantine=f"{out}/quarantine/clicks/run={run_id}",
-            item_quarantine=f"{out}/quarantine/items/run={run_id}",
+            click_quarantine=f"{out}/quarantine/clicks",
+            item_quarantine=f"{out}/quarantine/items",
             staging=SnapshotTable(f"{out}/staging", STAGING_SCHEMA),
             production=production,
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from eventprep.errors import QualityCheckError
 from eventprep.plans.cleanse import cleanse
 from eventprep.plans.enrich import enrich
 from eventprep.plans.gate import promote_if_clean
-from eventprep.sources.files import read_declared, write_files
+from eventprep.sources.files import read_declared, read_output, write_files
 from eventprep.sources.tables import SnapshotTable
 from eventprep.spec import CLICKS, ITEMS, STAGING_SCHEMA
 
@@ -48,22 +49,29 @@ def stage_batch(
     fmt: str = "parquet",
     tz: str = "UTC",
 ) -> dict:
-    """Cleanse both files, quarantine rejects, replace staging; returns the input and reject counts."""
+    """Cleanse both files, quarantine rejects, replace staging; returns the input and reject counts.
+
+    Each run's rejected rows go to a ``load_run=<id>`` partition of the
+    quarantine folders, so a folder shared by many runs keeps them apart and
+    the reported counts are this run's.
+    """
     clicks = cleanse(read_declared(spark, clicks_path, CLICKS.raw_schema, fmt), CLICKS, tz)
     items = cleanse(read_declared(spark, items_path, ITEMS.raw_schema, fmt), ITEMS, tz)
-    write_files(clicks.rejected, targets.click_quarantine, targets.quarantine_format, "append")
-    write_files(items.rejected, targets.item_quarantine, targets.quarantine_format, "append")
+    run_id = uuid.uuid4().hex[:12]
+    click_rejects = f"{targets.click_quarantine.rstrip('/')}/load_run={run_id}"
+    item_rejects = f"{targets.item_quarantine.rstrip('/')}/load_run={run_id}"
+    write_files(clicks.rejected, click_rejects, targets.quarantine_format, "errorifexists")
+    write_files(items.rejected, item_rejects, targets.quarantine_format, "errorifexists")
     targets.staging.replace(spark, enrich(clicks.result, items.result))
 
     def count_rows(df: DataFrame) -> int:
         return df.agg(F.count(F.lit(1))).first()[0]
 
-    rejected = spark.read.format(targets.quarantine_format)
     return {
         "raw_clicks": count_rows(clicks.normalised),
         "raw_items": count_rows(items.normalised),
-        "rejected_clicks": count_rows(rejected.load(targets.click_quarantine)),
-        "rejected_items": count_rows(rejected.load(targets.item_quarantine)),
+        "rejected_clicks": count_rows(read_output(spark, click_rejects, clicks.rejected.schema, targets.quarantine_format)),
+        "rejected_items": count_rows(read_output(spark, item_rejects, items.rejected.schema, targets.quarantine_format)),
     }
 
 
@@ -78,8 +86,7 @@ def run_batch_load(
 ) -> dict:
     """Files to production: cleanse and join, replace staging, gate, promote on success.
 
-    Quarantine folders should be fresh for each run (their row counts are
-    reported).  Returns the run report; raises :class:`QualityCheckError` on a
+    Returns the run report; raises :class:`QualityCheckError` on a
     failed gate unless ``raise_on_failure`` is false.
     """
     counts = stage_batch(spark, clicks_path, items_path, targets, fmt, tz)

@@ -167,7 +167,9 @@ def test_batch_load_end_to_end(spark, scratch, raw):
     assert (report["raw_clicks"], report["rejected_clicks"], report["rejected_items"]) == (10, 2, 3)
     assert (report["staged_rows"], report["null_key_rows"], report["passed"]) == (4, 1, False)
     assert report["production_rows"] == 1
-    assert spark.read.orc(f"{scratch}/run1/q/clicks").where(~F.col("null_flag")).count() == 0
+    quarantined = spark.read.orc(f"{scratch}/run1/q/clicks")
+    assert quarantined.count() == 2 and quarantined.where(~F.col("null_flag")).count() == 0
+    assert quarantined.select("load_run").distinct().count() == 1
 
     clicks.where(F.col("id").isNotNull()).write.parquet(f"{scratch}/clicks2")
     report = run_batch_load(spark, f"{scratch}/clicks2", f"{scratch}/items", targets("run2"))
