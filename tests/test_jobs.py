@@ -83,3 +83,30 @@ def test_watermarked_stream_dedup_covers_every_value(spark, sf001):
     assert got.select("value").distinct().count() == exact.count()
     source = spark.read.parquet(f"{sf001}/click_messages.parquet").select("msg_offset", F.col("value").cast("string"))
     assert got.join(source, ["msg_offset", "value"], "left_anti").count() == 0
+
+
+SESSION_SENSITIVE = ["parse_timestamps", "cast_columns", "clean_clicks", "clean_items", "enrich_clicks", "unpack_fields", "click_publish_lag"]
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"spark.sql.ansi.enabled": "false"},
+        {"spark.sql.legacy.timeParserPolicy": "EXCEPTION", "spark.sql.session.timeZone": "America/Los_Angeles"},
+        {"spark.sql.legacy.timeParserPolicy": "LEGACY", "spark.sql.ansi.enabled": "true"},
+    ],
+    ids=["ansi-off", "exception-policy-other-zone", "legacy-policy-ansi-on"],
+)
+def test_cleansing_does_not_depend_on_session_settings(spark, sf001, settings):
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for name in SESSION_SENSITIVE:
+            compare(spark, sf001, name)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
