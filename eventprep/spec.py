@@ -9,7 +9,7 @@ the load; other feeds are described by building another spec.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -40,7 +40,7 @@ class DatasetSpec:
     survivor_order: tuple[tuple[str, bool], ...] = ()
     lower_columns: tuple[str, ...] = ()
     # Columns the quality gate requires to be filled (staging tables only).
-    gate_columns: tuple[str, ...] = field(default=())
+    gate_columns: tuple[str, ...] = ()
 
     @property
     def raw_schema(self) -> T.StructType:
