@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--click-topic", default="click_messages")
     stream.add_argument("--item-topic", default="item_messages")
     stream.add_argument("--out", required=True, help="root of checkpoints, cleansed data, staging and quarantines")
+    stream.add_argument("--form", choices=["plain", "lossless"], default="plain", help="message form of both topics")
     stream.add_argument("--production", help="production snapshot table (default OUT/production)")
     return p
 
@@ -67,7 +68,7 @@ def run(argv: list[str] | None = None) -> dict:
         folder = args.topics_folder
         clicks = FolderTopic(folder, args.click_topic, files=f"{args.click_topic}*")
         items = FolderTopic(folder, args.item_topic, files=f"{args.item_topic}*")
-    return run_stream_load(spark, clicks, items, f"{out}/stream", production)
+    return run_stream_load(spark, clicks, items, f"{out}/stream", production, form=args.form)
 
 
 def main(argv: list[str] | None = None) -> int:

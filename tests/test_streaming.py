@@ -204,3 +204,31 @@ def test_outputs_of_a_topic_without_rejects_or_matches_read_as_empty(spark, scra
 
     assert read_batch_partitions(spark, folders.staging(), with_batch_id(STAGING_SCHEMA)).count() == 0
     assert read_batch_partitions(spark, f"{scratch}/never-written", with_batch_id(STAGING_SCHEMA)).count() == 0
+
+
+def test_lossless_topics_carry_commas_and_nulls_through_the_stream(spark, scratch):
+    from eventprep.functions.messages import pack_lossless
+    from eventprep.plans.cleanse import cleanse
+    from eventprep.sources.topics import publish
+    from eventprep.spec import ITEMS
+
+    # Made-up rows: a comma inside a value, NULLs in the middle, padding and case.
+    click_rows = [
+        ("1", "03/01/2026 1:00", None, "K1", "V1", "P1", "partner, site"),
+        ("2", None, "Web", " k2 ", None, "p1", "Direct"),
+        (None, "03/02/2026 9:05", "iOS", "K3", "V3", "P9", None),
+        ("4", "03/02/2026 9:05", "iOS", None, "V4", "P1", "x"),
+    ]
+    item_rows = [("P1", "1,250", "T1", "Toys, Games"), ("p9 ", "7", None, None), (None, "3", "T3", "d")]
+    clicks_raw = spark.createDataFrame(click_rows, CLICKS.raw_schema)
+    items_raw = spark.createDataFrame(item_rows, ITEMS.raw_schema)
+    clicks, items = FolderTopic(f"{scratch}/clicks"), FolderTopic(f"{scratch}/items")
+    publish(clicks_raw.select(pack_lossless(CLICKS.columns).alias("value")), clicks)
+    publish(items_raw.select(pack_lossless(ITEMS.columns).alias("value")), items)
+    folders = run_stream_staging(spark, clicks, items, f"{scratch}/load", form="lossless")
+    streamed = read_batch_partitions(spark, folders.staging()).select(*STAGING_COLUMNS)
+    from eventprep.plans.enrich import enrich
+
+    expected = enrich(cleanse(clicks_raw, CLICKS).result, cleanse(items_raw, ITEMS).result)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert streamed.where("redirection_source = 'partner, site'").count() == 1
