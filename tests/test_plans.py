@@ -218,3 +218,17 @@ def test_command_line_batch_load(spark, scratch, raw):
     assert main(args) == 0
     assert SnapshotTable(f"{scratch}/out/production", STAGING_SCHEMA).read(spark).count() == 3
     assert main(["batch-load", "--clicks", f"{scratch}/none", "--items", f"{scratch}/items", "--out", f"{scratch}/o2"]) == 1
+
+
+def test_partitioned_jdbc_read_keeps_every_row(spark, scratch):
+    table = derby_table(spark, scratch, "PARTS")
+    rows = [
+        (f"S{i}", str(i), None if i % 5 == 0 else dt.datetime(2026, 3, 1 + i % 20, tzinfo=UTC), "web", f"A{i}", "V", "d", float(i), "P", "x")
+        for i in range(50)
+    ]
+    table.replace(spark, spark.createDataFrame(rows, STAGING_SCHEMA))
+    split = table.partitioned(spark, "event_timestamp", 4)
+    df = split.read(spark)
+    assert df.rdd.getNumPartitions() == 4
+    assert sorted(df.collect(), key=repr) == sorted(table.read(spark).collect(), key=repr)
+    assert table.partitioned(spark, "item_price", 3).read(spark).count() == 50
