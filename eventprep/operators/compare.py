@@ -29,6 +29,27 @@ def table_diff(
     )
 
 
+# Copies of one row generated per chunk when a bag difference repeats a row.
+REPEAT_CHUNK = 4096
+
+
+def repeat_rows(df: DataFrame, count: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row repeated ``count`` times (dropping the count column), never as one huge array.
+
+    Copies are generated in two levels -- chunk numbers, then at most
+    ``chunk`` copies per chunk -- and the chunk rows are spread over tasks
+    first, so a row repeated billions of times is neither held in one array
+    nor written by one task.
+    """
+    n = F.col(count).cast("long")
+    chunks = df.withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long")))
+    ).repartition("__chunk", *df.columns)
+    in_chunk = F.least(F.lit(chunk).cast("long"), n - F.col("__chunk") * chunk)
+    copies = chunks.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
+    return copies.drop("__chunk", "__copy", count)
+
+
 def bag_diff(
     left: DataFrame, right: DataFrame, left_name: str = "left", right_name: str = "right", side: str = "side"
 ) -> DataFrame:
@@ -38,11 +59,12 @@ def bag_diff(
         _aligned(right, cols).withColumn("__w", F.lit(-1))
     )
     g = both.groupBy(*cols).agg(F.sum("__w").alias("__w")).where(F.col("__w") != 0)
-    return g.select(
+    surplus = g.select(
         F.when(F.col("__w") > 0, F.lit(left_name)).otherwise(F.lit(right_name)).alias(side),
         *cols,
-        F.explode(F.array_repeat(F.lit(0), F.abs(F.col("__w")).cast("int"))).alias("__rep"),
-    ).drop("__rep")
+        F.abs(F.col("__w")).alias("__n"),
+    )
+    return repeat_rows(surplus, "__n")
 
 
 def key_changes(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:

@@ -236,3 +236,13 @@ def test_salted_join_equals_plain_join(spark):
         assert sorted(map(tuple, salted.collect()), key=repr) == plain
     with pytest.raises(ValueError):
         salted_join(left, right, "k", "full")
+
+
+def test_repeat_rows_in_chunks(spark):
+    from eventprep.operators.compare import repeat_rows
+
+    df = spark.createDataFrame([("a", 1), ("b", 10), ("c", 25), ("d", 5)], "k string, n long")
+    out = repeat_rows(df, "n", chunk=4)
+    assert out.columns == ["k"]
+    counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"a": 1, "b": 10, "c": 25, "d": 5}
