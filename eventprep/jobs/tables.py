@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eventprep.sources.files import read_declared
-from eventprep.sources.topics import FolderTopic
+from eventprep.sources.topics import FolderTopic, read_batch
 from eventprep.spec import CLICKS, ITEMS, STAGING_SCHEMA
 
 CLICK_LOG = "click_log"
@@ -41,6 +41,4 @@ class TableFolder:
         return FolderTopic(self.root, name=name, files=f"{name}.parquet")
 
     def messages(self, spark: SparkSession, name: str) -> DataFrame:
-        from eventprep.sources.topics import read_batch
-
         return read_batch(spark, self.topic(name))
