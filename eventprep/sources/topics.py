@@ -11,7 +11,6 @@ value, topic, topic_partition, publish_ts`` (see ``spec.MESSAGE_SCHEMA``).
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,9 +100,11 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
 def publish(values: DataFrame, topic: Topic, value_column: str = "value") -> None:
     """Publish one message per row of ``values[value_column]`` (a batch write).
 
-    Kafka assigns offsets itself.  A folder topic numbers records per task
-    partition from the publish time in seconds shifted left by 30 bits, so
-    later publishes get higher offsets.  Failures raise :class:`PublishError`.
+    Kafka assigns offsets itself.  A folder topic is one logical partition:
+    offsets continue from the largest offset already in the folder, plus
+    ``monotonically_increasing_id()``, so they are unique and increase with
+    every publish (with gaps).  One publisher at a time per folder topic.
+    Failures raise :class:`PublishError`.
     """
     value = F.col(value_column).cast("string")
     try:
@@ -117,16 +118,25 @@ def publish(values: DataFrame, topic: Topic, value_column: str = "value") -> Non
                 .save()
             )
             return
-        base = int(time.time()) << 30
-        row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        spark = values.sparkSession
+        base = _next_offset(spark, topic)
         records = values.select(
-            (F.lit(base) + row_in_task).alias("msg_offset"),
+            (F.lit(base) + F.monotonically_increasing_id()).alias("msg_offset"),
             F.lit(None).cast("binary").alias("msg_key"),
             F.encode(value, "UTF-8").alias("value"),
             F.lit(topic.name).alias("topic"),
-            F.spark_partition_id().alias("topic_partition"),
+            F.lit(0).alias("topic_partition"),
             F.current_timestamp().alias("publish_ts"),
         )
         records.write.mode("append").parquet(topic.path)
     except Exception as exc:
         raise PublishError(f"publishing to topic {topic} failed: {exc}") from exc
+
+
+def _next_offset(spark: SparkSession, topic: FolderTopic) -> int:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(topic.path)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    last = read_batch(spark, topic).agg(F.max("msg_offset")).first()[0]
+    return 0 if last is None else int(last) + 1

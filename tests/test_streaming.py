@@ -232,3 +232,18 @@ def test_lossless_topics_carry_commas_and_nulls_through_the_stream(spark, scratc
     expected = enrich(cleanse(clicks_raw, CLICKS).result, cleanse(items_raw, ITEMS).result)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert streamed.where("redirection_source = 'partner, site'").count() == 1
+
+
+def test_folder_topic_offsets_are_unique_and_increase_across_publishes(spark, scratch):
+    from eventprep.sources.topics import publish, read_batch
+
+    topic = FolderTopic(f"{scratch}/t", name="t")
+    values = spark.range(1000).select(F.col("id").cast("string").alias("value")).repartition(7)
+    publish(values, topic)
+    first = read_batch(spark, topic)
+    publish(values, topic)
+    both = read_batch(spark, topic)
+    assert both.count() == 2000 and both.select("msg_offset").distinct().count() == 2000
+    assert both.where("topic_partition != 0").count() == 0
+    top_of_first = first.agg(F.max("msg_offset")).first()[0]
+    assert both.join(first, ["msg_offset"], "left_anti").agg(F.min("msg_offset")).first()[0] > top_of_first
