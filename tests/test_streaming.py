@@ -247,3 +247,43 @@ def test_folder_topic_offsets_are_unique_and_increase_across_publishes(spark, sc
     assert both.where("topic_partition != 0").count() == 0
     top_of_first = first.agg(F.max("msg_offset")).first()[0]
     assert both.join(first, ["msg_offset"], "left_anti").agg(F.min("msg_offset")).first()[0] > top_of_first
+
+
+def test_a_batch_that_dies_after_writing_is_replayed_without_duplicates(spark, scratch):
+    from eventprep.streaming.sinks import write_batch_partition
+
+    topic = FolderTopic(f"{scratch}/topic", max_files_per_trigger=1)
+    publish_file(spark, topic.path, "t", [(1, 10, "k1|a"), (2, 20, "k2|b"), (3, 5, "k1|c")])
+    publish_file(spark, topic.path, "t", [(4, 40, "k3|d"), (5, 50, "k1|e")])
+
+    def keyed():
+        parts = F.split(F.col("value").cast("string"), r"\|")
+        return read_stream(spark, topic).select("msg_offset", "publish_ts", parts[0].alias("k"), parts[1].alias("v"))
+
+    crashed = []
+
+    def run(replace, out, ck):
+        def handle(batch, batch_id):
+            write_batch_partition(batch, batch_id, out, replace=replace)
+            if batch_id == 1 and not crashed:
+                crashed.append(batch_id)
+                # Made-up failure for the test: the batch's files are written, its commit is not.
+                raise RuntimeError("made-up crash after writing")
+
+        writer = first_arrival(keyed(), ["k"]).writeStream.outputMode("update").option("checkpointLocation", ck)
+        return writer.foreachBatch(handle).trigger(availableNow=True).start()
+
+    for replace in (False, True):
+        crashed.clear()
+        out, ck = f"{scratch}/out-{replace}", f"{scratch}/ck-{replace}"
+        with pytest.raises(Exception):
+            drain(run(replace, out, ck))
+        assert crashed == [1]
+        drain(run(replace, out, ck))
+        written = spark.read.parquet(out)
+        if replace:
+            assert written.count() == 3
+        else:
+            assert written.count() == 4  # the replayed batch appended an identical copy
+        got = {r.k: r.v for r in read_first_arrivals(spark, out, ["k"]).collect()}
+        assert got == {"k1": "c", "k2": "b", "k3": "d"}
