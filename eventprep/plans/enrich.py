@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventprep.functions.keys import null_key_condition
 from eventprep.operators.joins import join_on_key
 from eventprep.plans.cleanse import Cleansed
-from eventprep.spec import STAGING_COLUMNS
+from eventprep.spec import CLICKS, ITEMS, STAGING_COLUMNS
 
 
 def enrich(clicks: DataFrame, items: DataFrame) -> DataFrame:
@@ -26,21 +27,34 @@ def unclicked_items(items: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def stage_counts(clicks: Cleansed, items: Cleansed, joined: DataFrame) -> DataFrame:
-    """Rows surviving each stage, per dataset: raw, valid_keys, deduplicated, joined."""
+    """Rows surviving each stage, per dataset: raw, valid_keys, deduplicated, joined.
 
-    def count(df: DataFrame, dataset: str, stage: str) -> DataFrame:
+    Raw and valid-key counts of a dataset come from one aggregation over its
+    normalised rows, so each raw input is scanned once for both.
+    """
+
+    def entry(dataset: str, stage: str, rows: Column) -> Column:
+        return F.struct(F.lit(dataset).alias("dataset"), F.lit(stage).alias("stage"), rows.alias("rows"))
+
+    def scanned(c: Cleansed, dataset: str, keys: tuple[str, ...]) -> DataFrame:
+        counts = c.normalised.agg(
+            F.count(F.lit(1)).alias("raw"), F.count_if(~null_key_condition(list(keys))).alias("valid")
+        )
+        return counts.select(
+            F.inline(F.array(entry(dataset, "raw", F.col("raw")), entry(dataset, "valid_keys", F.col("valid"))))
+        )
+
+    def counted(df: DataFrame, dataset: str, stage: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(dataset).alias("dataset"), F.lit(stage).alias("stage"), "rows"
         )
 
     parts = [
-        count(clicks.normalised, "clicks", "raw"),
-        count(clicks.valid, "clicks", "valid_keys"),
-        count(clicks.deduplicated, "clicks", "deduplicated"),
-        count(joined, "clicks", "joined"),
-        count(items.normalised, "items", "raw"),
-        count(items.valid, "items", "valid_keys"),
-        count(items.deduplicated, "items", "deduplicated"),
+        scanned(clicks, "clicks", CLICKS.key_columns),
+        counted(clicks.deduplicated, "clicks", "deduplicated"),
+        counted(joined, "clicks", "joined"),
+        scanned(items, "items", ITEMS.key_columns),
+        counted(items.deduplicated, "items", "deduplicated"),
     ]
     out = parts[0]
     for p in parts[1:]:
