@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,32 @@ from eventprep.errors import PublishError
 from eventprep.sources.files import read_output
 
 
+@contextmanager
+def query_settings(spark: SparkSession, state_partitions: int | None):
+    """Session settings for the query started inside the block only.
+
+    A streaming query copies the session's settings when it starts, and its
+    first micro-batch records the shuffle-partition count -- the number of
+    state partitions -- in the checkpoint for good.  Setting it here chooses
+    that number deliberately instead of inheriting whatever the session holds.
+    """
+    if not state_partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """Two state partitions per core the application has."""
+    return max(2, 2 * spark.sparkContext.defaultParallelism)
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -38,11 +65,13 @@ def start_files(
     available_now: bool = True,
     interval: str | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, interval).start(path)
+    with query_settings(stream.sparkSession, state_partitions):
+        return _trigger(writer, available_now, interval).start(path)
 
 
 def write_batch_partition(
@@ -73,12 +102,14 @@ def start_batch_partitions(
     fmt: str = "parquet",
     transform: Callable[[DataFrame], DataFrame] | None = None,
     replace: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(transform(batch) if transform else batch, batch_id, path, fmt, replace)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return _trigger(writer, available_now, interval).start()
+    with query_settings(stream.sparkSession, state_partitions):
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_jdbc_batches(
@@ -89,6 +120,7 @@ def start_jdbc_batches(
     output_mode: str = "append",
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream into a JDBC table (a :class:`~eventprep.sources.jdbc.JdbcTable`).
 
@@ -108,7 +140,8 @@ def start_jdbc_batches(
             table.replace(spark, batch)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return _trigger(writer, available_now, interval).start()
+    with query_settings(spark, state_partitions):
+        return _trigger(writer, available_now, interval).start()
 
 
 def drain(*queries: StreamingQuery) -> None:

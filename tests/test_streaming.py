@@ -287,3 +287,23 @@ def test_a_batch_that_dies_after_writing_is_replayed_without_duplicates(spark, s
             assert written.count() == 4  # the replayed batch appended an identical copy
         got = {r.k: r.v for r in read_first_arrivals(spark, out, ["k"]).collect()}
         assert got == {"k1": "c", "k2": "b", "k3": "d"}
+
+
+def test_state_partitions_are_chosen_per_query_and_kept_in_the_checkpoint(spark, scratch):
+    import glob
+    import json
+
+    topic = FolderTopic(f"{scratch}/topic")
+    publish_file(spark, topic.path, "t", [(1, 1, "1,03/01/2026 0:05,Web,K1,V1,P1,Direct")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        folders = StreamFolders(scratch)
+        quarantine, clean, _ = start_cleansing(spark, topic, CLICKS, folders, state_partitions=3)
+        drain(quarantine, clean)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    offsets = sorted(glob.glob(f"{folders.checkpoint('cleanse-clicks')}/offsets/[0-9]*"))
+    metadata = json.loads(open(offsets[0]).read().splitlines()[1])
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
