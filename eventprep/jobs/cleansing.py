@@ -15,7 +15,8 @@ from eventprep.operators.profile import reject_reasons as _reject_reasons
 from eventprep.operators.profile import unreadable_values, value_changes
 from eventprep.plans.cleanse import cleanse
 from eventprep.spec import CLICK_TIME_PATTERN, CLICKS, ITEMS
-from eventprep.sources.files import write_files
+from eventprep.functions.keys import null_key_condition
+from eventprep.sources.files import read_output, write_files
 from eventprep.workspace import new_run_dir
 
 
@@ -148,3 +149,25 @@ def item_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = cleanse(TableFolder(tables_dir).item_feed(spark), ITEMS).valid
     return value_changes(items, "item_id", "item_price", "price")
 
+
+
+def quarantine_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: input rows, rows kept by the null-key test, rows read back from the written
+    quarantine, and whether kept plus quarantined rows give back the input exactly."""
+    tables = TableFolder(tables_dir)
+    run = new_run_dir(spark, "reconcile")
+    parts = []
+    for spec, raw in ((CLICKS, tables.click_log(spark)), (ITEMS, tables.item_feed(spark))):
+        c = cleanse(raw, spec)
+        folder = f"{run}/quarantine/{spec.name}"
+        write_files(c.rejected, folder, "orc", "errorifexists")
+        counts = c.normalised.agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(~null_key_condition(list(spec.key_columns))).alias("kept_rows"),
+        )
+        written = read_output(spark, folder, c.rejected.schema, "orc").select(F.count(F.lit(1))).scalar()
+        parts.append(
+            counts.select(F.lit(spec.name).alias("dataset"), "*", written.alias("quarantined_rows"))
+        )
+    out = parts[0].unionByName(parts[1])
+    return out.withColumn("balanced", F.col("input_rows") == F.col("kept_rows") + F.col("quarantined_rows"))

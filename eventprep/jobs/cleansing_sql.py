@@ -115,3 +115,17 @@ FROM ({ITEMS_NORMALISED}) n
 WHERE NOT {bad_key_sql('item_id')} AND item_price IS NOT NULL
 GROUP BY item_id
 HAVING count(DISTINCT item_price) >= 2"""
+
+
+QUARANTINE_RECONCILE_SQL = f"""
+SELECT dataset, input_rows, kept_rows, quarantined_rows, input_rows = kept_rows + quarantined_rows AS balanced
+FROM (
+  SELECT 'clicks' AS dataset, count(*) AS input_rows,
+         count(*) FILTER (WHERE NOT {bad_key_sql('session_id', 'item_id')}) AS kept_rows,
+         count(*) FILTER (WHERE {bad_key_sql('session_id', 'item_id')}) AS quarantined_rows
+  FROM ({CLICKS_NORMALISED}) c
+  UNION ALL
+  SELECT 'items', count(*), count(*) FILTER (WHERE NOT {bad_key_sql('item_id')}),
+         count(*) FILTER (WHERE {bad_key_sql('item_id')})
+  FROM ({ITEMS_NORMALISED}) i
+) r"""
