@@ -1,8 +1,9 @@
 """Duplicate removal: exact repeats, first row per key, latest row per key.
 
-Per-key selection is an aggregation -- the minimum of a struct whose leading
-fields are the sort keys -- rather than a window.  Spark then combines rows
-map-side before the shuffle, so a hot key costs one row per task in the
+"First row per key" is ``row_number() = 1`` over the key ordered by the
+survivor order.  Spark plans that filter as a window group limit: each task
+keeps only its best row per key *before* the shuffle and the final pick runs
+after it, so a key holding a third of all rows costs one row per task in the
 exchange instead of sending every one of its rows to a single task.
 """
 
@@ -10,31 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _sort_fields(df: DataFrame, order: Sequence[tuple[str, bool]]) -> list[Column]:
-    """Struct fields that sort rows by ``order`` with NULLs last in every direction."""
-    fields: list[Column] = []
-    types = {f.name: f.dataType for f in df.schema.fields}
-    for i, (name, ascending) in enumerate(order):
-        c = F.col(name)
-        fields.append(c.isNull().alias(f"__n{i}"))
-        if ascending:
-            fields.append(c.alias(f"__v{i}"))
-        else:
-            dt = types[name]
-            if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-                fields.append((-F.unix_micros(c.cast("timestamp"))).alias(f"__v{i}"))
-            elif isinstance(dt, T.DateType):
-                fields.append((-F.unix_date(c)).alias(f"__v{i}"))
-            elif isinstance(dt, T.NumericType):
-                fields.append((-c).alias(f"__v{i}"))
-            else:
-                raise TypeError(f"descending order is not supported on {dt.simpleString()} column {name}")
-    return fields
+def _order(df: DataFrame, keys: list[str], order: Sequence[tuple[str, bool]]) -> list[Column]:
+    """Sort columns for ``order`` (NULLs last), then every other column as a tie-break."""
+    cols = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
+    return cols + [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
 
 
 def first_per_key(
@@ -47,12 +31,10 @@ def first_per_key(
     one group.  Column order is kept.
     """
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    if not payload:
+    if not [c for c in df.columns if c not in keys]:
         return df.select(*keys).distinct()
-    best = F.min(F.struct(*_sort_fields(df, order), *[F.col(c) for c in payload])).alias("__best")
-    picked = df.groupBy(*keys).agg(best)
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns])
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*_order(df, keys, order)))
+    return df.withColumn("__rank", rank).where(F.col("__rank") == 1).drop("__rank")
 
 
 def latest_per_key(df: DataFrame, keys: Iterable[str], time_column: str) -> DataFrame:

@@ -61,10 +61,9 @@ def test_latest_per_key(spark):
     assert out["S9"] == ("4", None)
 
 
-def test_descending_order_on_text_is_refused(spark):
-    df = staging_rows(spark, [("S1", "1", ts(1), "A", "V")])
-    with pytest.raises(TypeError):
-        first_per_key(df, ["session_id"], [("id", False)])
+def test_descending_order_on_text(spark):
+    df = staging_rows(spark, [("S1", "1", ts(1), "A", "V"), ("S1", "9", ts(1), "A", "V"), ("S1", None, ts(1), "A", "V")])
+    assert first_per_key(df, ["session_id"], [("id", False)]).first().id == "9"
 
 
 def test_dedup_rows_counts_null_rows_once(spark):

@@ -61,7 +61,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 def test_per_key_selection_combines_map_side(spark, sf001):
     plan = physical(checks.dedup_by_key(spark, sf001))
-    assert "partial_min" in plan
+    # The best row per key is kept in each task before the shuffle, and again after it.
+    after_shuffle, before_shuffle = plan.index("WindowGroupLimit"), plan.rindex("WindowGroupLimit")
+    assert "Final" in plan[after_shuffle:before_shuffle]
+    assert "Partial" in plan[before_shuffle:]
+    assert after_shuffle < plan.index("Exchange") < before_shuffle
     plan = physical(checks.check_unique_keys(spark, sf001))
     assert "partial_count" in plan
 
