@@ -22,7 +22,7 @@ def ts(day, hour=0, minute=0):
 
 
 def staging_rows(spark, rows):
-    """rows: (item_id, id, ts, session_id, visitor_id) -> full staging rows."""
+    """Made-up staging rows for the tests: (item_id, id, ts, session_id, visitor_id) -> ten columns."""
     full = [(i, c, t, "web", s, v, "direct", 10.0, "P100", "toys") for i, c, t, s, v in rows]
     return spark.createDataFrame(full, STAGING_SCHEMA)
 

@@ -106,6 +106,7 @@ def test_read_declared_fails_on_missing_and_empty(spark, scratch):
 
 
 def staging(spark, rows):
+    """Made-up staging rows for the tests: (item_id, id, session_id, visitor_id) -> ten columns."""
     full = [(i, c, dt.datetime(2026, 3, 1, tzinfo=UTC), "web", s, v, "direct", 1.0, "P", "d") for i, c, s, v in rows]
     return spark.createDataFrame(full, STAGING_SCHEMA)
 
