@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from eventprep.sources.files import read_declared, read_output, write_files
 from eventprep.sources.tables import SnapshotTable
 from eventprep.spec import CLICKS, ITEMS
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadTargets:
@@ -67,12 +70,14 @@ def stage_batch(
     def count_rows(df: DataFrame) -> int:
         return df.agg(F.count(F.lit(1))).first()[0]
 
-    return {
+    counts = {
         "raw_clicks": count_rows(clicks.normalised),
         "raw_items": count_rows(items.normalised),
         "rejected_clicks": count_rows(read_output(spark, click_rejects, clicks.rejected.schema, targets.quarantine_format)),
         "rejected_items": count_rows(read_output(spark, item_rejects, items.rejected.schema, targets.quarantine_format)),
     }
+    log.info("staged load run %s: %s", run_id, counts)
+    return counts
 
 
 def run_batch_load(
