@@ -75,3 +75,22 @@ def test_flagship_join_can_broadcast_the_catalogue(spark, sf001):
     df = enrich(cleanse(tables.click_log(spark), CLICKS).result, cleanse(tables.item_feed(spark), ITEMS).result)
     df.count()
     assert "BroadcastHashJoin" in physical(df)
+
+
+def test_flagship_join_does_not_force_a_broadcast(spark, sf001):
+    tables = TableFolder(sf001)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = enrich(cleanse(tables.click_log(spark), CLICKS).result, cleanse(tables.item_feed(spark), ITEMS).result)
+        df.count()
+        plan = physical(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
