@@ -52,9 +52,11 @@ def join_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch load's core: cleanse both feeds, quarantine rejects, join, replace staging.
 
-    Rejected rows go to separate click and item quarantine folders (ORC) and
-    the joined rows replace a staging snapshot table, all under a fresh run
-    folder; the staging table is returned.
+    Rejected rows go to separate click and item quarantine folders (ORC).  The
+    cleansed catalogue is written once and broadcast when small, otherwise
+    joined so that a best-selling item is split across tasks.  The joined rows
+    replace a staging snapshot table, all under a fresh run folder; the
+    staging table is returned.
     """
     tables = TableFolder(tables_dir)
     clicks = cleanse(tables.click_log(spark), CLICKS)
@@ -63,7 +65,7 @@ def enrich_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_files(clicks.rejected, f"{run}/quarantine/clicks", "orc", "append")
     write_files(items.rejected, f"{run}/quarantine/items", "orc", "append")
     staging = SnapshotTable(f"{run}/staging", STAGING_SCHEMA)
-    staging.replace(spark, plans.enrich(clicks.result, items.result))
+    staging.replace(spark, plans.enrich_via_snapshot(spark, clicks.result, items.result, f"{run}/catalogue"))
     return staging.read(spark)
 
 

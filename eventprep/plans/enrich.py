@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventprep.functions.keys import null_key_condition
 from eventprep.operators.joins import join_on_key
 from eventprep.plans.cleanse import Cleansed
+from eventprep.sources.tables import SnapshotTable
 from eventprep.spec import CLICKS, ITEMS, STAGING_COLUMNS
 
 
@@ -16,6 +17,28 @@ def enrich(clicks: DataFrame, items: DataFrame) -> DataFrame:
     return join_on_key(clicks, items, "item_id", "inner").select(*STAGING_COLUMNS)
 
 
+# Largest cleansed catalogue, in bytes on disk, that is broadcast to every task.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def enrich_via_snapshot(
+    spark: SparkSession, clicks: DataFrame, items: DataFrame, folder: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """:func:`enrich`, with the cleansed catalogue written once as a snapshot under ``folder``.
+
+    If the snapshot is at most ``broadcast_limit`` bytes on disk it is
+    broadcast.  Otherwise the join is a sort-merge join whose two sides both
+    come straight from shuffles (the catalogue is read back from files, not
+    from its dedup's partitioning), which lets adaptive execution split the
+    partition of a best-selling item across many tasks.
+    """
+    snapshot = SnapshotTable(folder, items.schema)
+    snapshot.replace(spark, items)
+    small = (snapshot.size_bytes(spark) or 0) <= broadcast_limit
+    joined = join_on_key(clicks, snapshot.read(spark), "item_id", "inner", broadcast_right=small)
+    return joined.select(*STAGING_COLUMNS)
+
+
 def orphan_clicks(clicks: DataFrame, items: DataFrame) -> DataFrame:
     """Cleansed clicks whose item is not in the cleansed catalogue."""
     return join_on_key(clicks, items, "item_id", "anti")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from eventprep.errors import QualityCheckError
 from eventprep.plans.cleanse import cleanse
-from eventprep.plans.enrich import enrich
+from eventprep.plans.enrich import enrich_via_snapshot
 from eventprep.plans.gate import promote_if_clean
 from eventprep.sources.files import read_declared, read_output, write_files
 from eventprep.sources.tables import SnapshotTable
 from eventprep.spec import CLICKS, ITEMS
+from eventprep.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,8 @@ def stage_batch(
     item_rejects = f"{targets.item_quarantine.rstrip('/')}/load_run={run_id}"
     write_files(clicks.rejected, click_rejects, targets.quarantine_format, "errorifexists")
     write_files(items.rejected, item_rejects, targets.quarantine_format, "errorifexists")
-    targets.staging.replace(spark, enrich(clicks.result, items.result))
+    catalogue = f"{new_run_dir(spark, 'catalogue')}/items"
+    targets.staging.replace(spark, enrich_via_snapshot(spark, clicks.result, items.result, catalogue))
 
     def count_rows(df: DataFrame) -> int:
         return df.agg(F.count(F.lit(1))).first()[0]

@@ -94,3 +94,50 @@ def test_flagship_join_does_not_force_a_broadcast(spark, sf001):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_a_best_selling_item_is_split_when_the_catalogue_is_not_broadcast(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from eventprep.plans.enrich import enrich_via_snapshot
+
+    # Made-up clicks: a third of them name item S17.
+    clicks = spark.range(30000).select(
+        F.col("id").cast("string").alias("id"),
+        F.lit("03/01/2026 1:00").alias("event_timestamp"),
+        F.lit("web").alias("device_type"),
+        F.concat(F.lit("K"), F.col("id").cast("string")).alias("session_id"),
+        F.lit("V1").alias("visitor_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("S17")).otherwise(F.concat(F.lit("P"), (F.col("id") % 200).cast("string"))).alias("item_id"),
+        F.lit("direct").alias("redirection_source"),
+    )
+    items = spark.range(201).select(
+        F.when(F.col("id") == 200, F.lit("S17")).otherwise(F.concat(F.lit("P"), F.col("id").cast("string"))).alias("item_id"),
+        F.lit("12").alias("item_price"),
+        F.lit("T1").alias("product_type"),
+        F.lit("Toys").alias("department_name"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = enrich_via_snapshot(
+            spark, cleanse(clicks, CLICKS).result, cleanse(items, ITEMS).result, f"{scratch}/catalogue", broadcast_limit=0
+        )
+        assert len(df.collect()) == 30000
+        plan = physical(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
