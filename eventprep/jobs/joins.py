@@ -70,11 +70,16 @@ def enrich_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleansed clicks whose item is missing from the cleansed catalogue."""
+    """Cleansed clicks whose item is missing from the cleansed catalogue.
+
+    The catalogue is written once first (broadcast when small), so a
+    best-selling item's clicks can be split across tasks.
+    """
     tables = TableFolder(tables_dir)
     clicks = cleanse(tables.click_log(spark), CLICKS).result
     items = cleanse(tables.item_feed(spark), ITEMS).result
-    return plans.orphan_clicks(clicks, items)
+    catalogue, small = plans.catalogue_snapshot(spark, items, f"{new_run_dir(spark, 'orphans')}/catalogue")
+    return join_on_key(clicks, catalogue, "item_id", "anti", broadcast_right=small)
 
 
 def unclicked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,4 +95,5 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = TableFolder(tables_dir)
     clicks = cleanse(tables.click_log(spark), CLICKS)
     items = cleanse(tables.item_feed(spark), ITEMS)
-    return plans.stage_counts(clicks, items, plans.enrich(clicks.result, items.result))
+    catalogue = f"{new_run_dir(spark, 'stage-counts')}/catalogue"
+    return plans.stage_counts(clicks, items, plans.enrich_via_snapshot(spark, clicks.result, items.result, catalogue))

@@ -21,22 +21,27 @@ def enrich(clicks: DataFrame, items: DataFrame) -> DataFrame:
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def enrich_via_snapshot(
-    spark: SparkSession, clicks: DataFrame, items: DataFrame, folder: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
-    """:func:`enrich`, with the cleansed catalogue written once as a snapshot under ``folder``.
-
-    If the snapshot is at most ``broadcast_limit`` bytes on disk it is
-    broadcast.  Otherwise the join is a sort-merge join whose two sides both
-    come straight from shuffles (the catalogue is read back from files, not
-    from its dedup's partitioning), which lets adaptive execution split the
-    partition of a best-selling item across many tasks.
+def catalogue_snapshot(
+    spark: SparkSession, items: DataFrame, folder: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> tuple[DataFrame, bool]:
+    """Write the cleansed catalogue once under ``folder``; return it read back and whether it is small.
+
+    Read back from files, the catalogue reaches a join through its own
+    shuffle rather than its dedup's partitioning, so adaptive execution may
+    split a best-selling item's partition on the click side.  ``small`` means
+    at most ``broadcast_limit`` bytes on disk, safe to broadcast.
     """
     snapshot = SnapshotTable(folder, items.schema)
     snapshot.replace(spark, items)
-    small = (snapshot.size_bytes(spark) or 0) <= broadcast_limit
-    joined = join_on_key(clicks, snapshot.read(spark), "item_id", "inner", broadcast_right=small)
-    return joined.select(*STAGING_COLUMNS)
+    return snapshot.read(spark), (snapshot.size_bytes(spark) or 0) <= broadcast_limit
+
+
+def enrich_via_snapshot(
+    spark: SparkSession, clicks: DataFrame, items: DataFrame, folder: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """:func:`enrich` against a written catalogue: broadcast when small, else a skew-splittable join."""
+    catalogue, small = catalogue_snapshot(spark, items, folder, broadcast_limit)
+    return join_on_key(clicks, catalogue, "item_id", "inner", broadcast_right=small).select(*STAGING_COLUMNS)
 
 
 def orphan_clicks(clicks: DataFrame, items: DataFrame) -> DataFrame:
@@ -45,13 +50,19 @@ def orphan_clicks(clicks: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def unclicked_items(items: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Cleansed items that no cleansed click names."""
-    return join_on_key(items, clicks, "item_id", "anti")
+    """Cleansed items that no cleansed click names.
+
+    Clicks are reduced to their distinct item ids first (combined map-side),
+    so a best-selling item costs one row per task, not all its clicks.
+    """
+    return join_on_key(items, clicks.select("item_id").distinct(), "item_id", "anti")
 
 
 def stage_counts(clicks: Cleansed, items: Cleansed, joined: DataFrame) -> DataFrame:
     """Rows surviving each stage, per dataset: raw, valid_keys, deduplicated, joined.
 
+    ``joined`` is the enrichment of ``clicks.result`` with ``items.result``.
+
     Raw and valid-key counts of a dataset come from one aggregation over its
     normalised rows, so each raw input is scanned once for both.
     """

@@ -24,7 +24,16 @@ PURE_JOBS = [
     and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
     and name
-    not in ("enrich_clicks", "quarantine_clicks", "quarantine_items", "quarantine_reconcile", "publish_clicks", "publish_items")
+    not in (
+        "enrich_clicks",
+        "orphan_clicks",
+        "stage_counts",
+        "quarantine_clicks",
+        "quarantine_items",
+        "quarantine_reconcile",
+        "publish_clicks",
+        "publish_items",
+    )
 ]
 
 
