@@ -15,6 +15,7 @@ Layout:
 * ``plans`` -- the batch load: cleanse, enrich, gate and promote.
 * ``streaming`` -- the same load as Structured Streaming queries.
 * ``jobs`` -- ready-made jobs over a folder of named tables.
+* ``cli`` -- ``batch-load`` and ``stream-load`` from the command line.
 """
 
 from eventprep.spec import CLICKS, ITEMS, STAGING, DatasetSpec
