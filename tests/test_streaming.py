@@ -307,3 +307,39 @@ def test_state_partitions_are_chosen_per_query_and_kept_in_the_checkpoint(spark,
     offsets = sorted(glob.glob(f"{folders.checkpoint('cleanse-clicks')}/offsets/[0-9]*"))
     metadata = json.loads(open(offsets[0]).read().splitlines()[1])
     assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
+
+
+def test_hourly_counts_take_late_clicks_and_survive_a_restart(spark, scratch):
+    from eventprep.streaming.pipeline import cleansed_stream, with_batch_id
+
+    topic = FolderTopic(f"{scratch}/clicks", max_files_per_trigger=1)
+    folders = StreamFolders(f"{scratch}/load")
+    # Made-up click records in the plain message form.
+    publish_file(spark, topic.path, "c", [
+        (1, 60, "1,03/01/2026 1:05,Web,K1,V1,P1,Direct"),
+        (2, 61, "2,03/01/2026 1:50,Web,K2,V2,P1,Direct"),
+    ])
+
+    def run():
+        quarantine, clean, schema = start_cleansing(spark, topic, CLICKS, folders)
+        drain(quarantine, clean)
+        counts = (
+            cleansed_stream(spark, folders, CLICKS, schema)
+            .where(F.col("event_timestamp").isNotNull())
+            .groupBy(F.window("event_timestamp", "1 hour").start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("clicks"))
+        )
+        drain(start_batch_partitions(counts, f"{scratch}/hourly", f"{scratch}/ck-hourly", output_mode="update"))
+        updates = spark.read.schema(with_batch_id(counts.schema)).parquet(f"{scratch}/hourly")
+        latest = updates.groupBy("window_start").agg(F.max_by("clicks", "batch_id").alias("clicks"))
+        return {r.window_start.hour: r.clicks for r in latest.collect()}
+
+    assert run() == {1: 2}
+    # A late click for hour 1, a republished copy of an earlier record, and a click for hour 2.
+    publish_file(spark, topic.path, "c", [
+        (3, 9000, "3,03/01/2026 1:30,iOS,K3,V3,P2,Email"),
+        (4, 9001, "1,03/01/2026 1:05,Web,K1,V1,P1,Direct"),
+        (5, 9002, "5,03/01/2026 2:10,iOS,K5,V5,P2,Email"),
+    ])
+    assert run() == {1: 3, 2: 1}
+    assert run() == {1: 3, 2: 1}
