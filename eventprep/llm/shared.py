@@ -44,30 +44,32 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def running_total(
-    df: DataFrame, group: str, order: str, amount: Column, out: str, rows_per_bucket: int = 20_000, ties: tuple[str, ...] = ()
-) -> DataFrame:
+#: Rows that one task sorts to number them.
+ROWS_PER_RANGE = 20_000
+
+
+def hash_range(hashed: Column, rows: int) -> Column:
+    """Number of the range that an evenly spread 64-bit hash falls in, about ``ROWS_PER_RANGE`` of ``rows`` in each."""
+    bits = max(1, (rows // ROWS_PER_RANGE).bit_length())
+    return F.shiftright(hashed, 64 - bits)
+
+
+def running_total(df: DataFrame, group: str, part: Column, order: list[str], amount: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over the earlier rows of the same ``group``.
 
-    ``order`` is a column of evenly spread 64-bit hashes. Rows are dealt into
-    ranges of that hash; each range is summed first, so the running sum of a group
-    of any size needs no more than one range of it in a task. ``ties`` orders rows
-    with equal hashes; rows equal in all of them may swap places. NULL groups are a
-    group of their own.
+    Rows are ordered by ``part``, a number that cuts a group into ranges, and then by
+    ``order``. Each range is summed first, so the running sum of a group of any size
+    brings no more than one range of it into a task. Rows equal in ``order`` may swap
+    places. ``group`` must not be NULL.
     """
-    buckets = max(1, -(-df.count() // rows_per_bucket))
-    width = 2**64 // buckets + 1
-    bucket = F.floor((F.col(order).cast("decimal(20,0)") + F.lit(2**63).cast("decimal(20,0)")) / F.lit(width).cast("decimal(20,0)"))
-    df = df.withColumns({"_bucket": bucket.cast("long"), "_amount": amount.cast("long")})
-    sums = df.groupBy(group, "_bucket").agg(F.sum("_amount").alias("_sum"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(
-        F.col(group).alias("_group"), F.col("_bucket").alias("_of"), F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")
-    )
-    inside = Window.partitionBy(group, "_bucket").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumns({"_part": part, "_amount": amount.cast("long")})
+    sums = df.groupBy(group, "_part").agg(F.sum("_amount").alias("_sum"))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_sum").over(earlier(Window.partitionBy(group).orderBy("_part"))), F.lit(0))
+    inside = F.coalesce(F.sum("_amount").over(earlier(Window.partitionBy(group, "_part").orderBy(*order))), F.lit(0))
     return (
-        df.withColumn("_inside", F.coalesce(F.sum("_amount").over(inside), F.lit(0)))
-        .join(sums, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_of")), "left")
+        df.withColumn("_inside", inside)
+        .join(sums.select(group, "_part", before.alias("_before")), [group, "_part"])
         .withColumn(out, F.col("_before") + F.col("_inside"))
-        .drop("_bucket", "_amount", "_group", "_of", "_before", "_inside")
+        .drop("_part", "_amount", "_before", "_inside")
     )
