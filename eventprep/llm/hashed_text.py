@@ -84,6 +84,15 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]``."""
+    # sum(byte * base^position), moved back to position 0 by the inverse power
+    _Powers.reach(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _Powers.up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _Powers.down[starts])
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
     """Hash every word of the texts that lie one after another in ``data``."""
     if not len(data):
@@ -101,9 +110,4 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Wor
     cuts = edges[edges > 0]
     closes[cuts] |= inside[cuts - 1]
     ends = np.flatnonzero(closes)
-    # sum(byte * base^position) over a word, moved back to position 0 by the inverse power
-    _Powers.reach(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data] if lower else data] * _Powers.up[: len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _Powers.down[starts]
-    return Words(mix(hashes), np.searchsorted(starts, offsets))
+    return Words(hash_slices(_LOWER[data] if lower else data, starts, ends), np.searchsorted(starts, offsets))
