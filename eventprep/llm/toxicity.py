@@ -196,6 +196,15 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Networ
     return net
 
 
+def _scored(batch: pa.RecordBatch, model: Network | float) -> tuple[np.ndarray, np.ndarray]:
+    """Score of every row, and the threshold of its language."""
+    if isinstance(model, float):
+        return np.full(batch.num_rows, model), np.full(batch.num_rows, CUT)
+    scores = [_sigmoid(model.logits(ids, starts)) for _, _, ids, starts in _padded(batch.column("text"))]
+    limits = [model.thresholds.get(x, CUT) for x in batch.column("lang").to_pylist()]
+    return np.concatenate([np.zeros(0), *scores]), np.array(limits, float)
+
+
 def score(documents: DataFrame, model: Network | float) -> DataFrame:
     """Score every whole text: ``doc_id``, ``score`` (0 to 1), ``threshold`` of its language and ``toxic``.
 
@@ -207,16 +216,23 @@ def score(documents: DataFrame, model: Network | float) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = shared.value
         for batch in batches:
-            for first, last, ids, starts in _padded(batch.column("text")):
-                own = batch.slice(first, last - first)
-                scores = np.full(last - first, net) if isinstance(net, float) else _sigmoid(net.logits(ids, starts))
-                cuts = {} if isinstance(net, float) else net.thresholds
-                limits = np.array([cuts.get(x, CUT) for x in own.column("lang").to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [own.column("doc_id"), *map(pa.array, (scores.astype(float), limits, scores >= limits))], ["doc_id", "score", "threshold", "toxic"]
-                )
+            scores, limits = _scored(batch, shared.value)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *map(pa.array, (scores, limits, scores >= limits))], ["doc_id", "score", "threshold", "toxic"]
+            )
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, score double, threshold double, toxic boolean")
+
+
+def drop_toxic(documents: DataFrame, model: Network | float) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose score is below the threshold of their language."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores, limits = _scored(batch, shared.value)
+            yield batch.filter(pa.array(scores < limits))
+
+    return documents.mapInArrow(run, documents.schema)
