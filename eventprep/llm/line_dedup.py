@@ -59,7 +59,6 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     the whole band on with a few operations on bits.
     """
     band, full = range(-edits, edits + 1), (1 << (2 * edits + 1)) - 1
-    one, other = F.split(a, ""), F.split(b, "")
     masked = lambda x: x.bitwiseAND(F.lit(full).cast("long"))
 
     def inserted(levels: list[Column]) -> list[Column]:
@@ -69,7 +68,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             out.append(level.bitwiseOR(masked(F.shiftleft(out[-1], 1))))
         return out
 
-    def step(state: Column, i: Column) -> Column:
+    def step(one: Column, other: Column, state: Column, i: Column) -> Column:
         now = [state[f"e{e}"] for e in range(edits + 1)]
         letter = F.get(one, i)
         same = reduce(Column.bitwiseOR, [F.when(F.get(other, i + d) == letter, F.lit(1 << (d + edits)).cast("long")).otherwise(F.lit(0).cast("long")) for d in band])
@@ -82,7 +81,11 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     start = [(1 << edits) * ((1 << (e + 1)) - 1) & full for e in range(edits + 1)]
     first = F.struct(*(F.lit(x).cast("long").alias(f"e{e}") for e, x in enumerate(start)))
     apart = F.length(b) - F.length(a)
-    end = F.when(F.length(a) == 0, first).otherwise(F.aggregate(F.sequence(F.lit(0), F.greatest(F.length(a) - 1, F.lit(0))), first, step))
+    # As the variable of a lambda, the characters are split once and not again at every step.
+    letters = F.array(F.struct(F.split(a, "").alias("one"), F.split(b, "").alias("other")))
+    steps = F.sequence(F.lit(0), F.greatest(F.length(a) - 1, F.lit(0)))
+    walked = F.transform(letters, lambda pair: F.aggregate(steps, first, lambda state, i: step(pair["one"], pair["other"], state, i)))
+    end = F.when(F.length(a) == 0, first).otherwise(F.get(walked, F.lit(0)))
     reached = F.pmod(F.floor(end[f"e{edits}"] / F.pow(F.lit(2.0), apart + edits)), F.lit(2)) == 1
     return (F.abs(apart) <= edits) & F.when(F.abs(apart) <= edits, reached).otherwise(False)
 
