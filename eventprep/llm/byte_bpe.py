@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from eventprep.llm.hashed_text import hash_slices, text_slices
 
 #: Pieces whose token ids each task remembers; the cache starts anew when it is full.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Code points with the Unicode property White_Space.
