@@ -143,11 +143,14 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, passes: int = 6, batch: in
     return net.prepare()
 
 
-def best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut with the best balance (F1) of precision and recall, in the middle of its gap."""
+def best_cut(logits: np.ndarray, toxic: np.ndarray, clean_weight: float = 1.0) -> float:
+    """The cut with the best balance (F1) of precision and recall, in the middle of its gap.
+
+    ``clean_weight`` says how many clean documents each of the sample's stands for.
+    """
     order = np.argsort(-logits, kind="stable")
     hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
+    f1 = 2 * hits / (hits + np.cumsum(1 - toxic[order]) * clean_weight + toxic.sum())
     f1[:-1][np.diff(logits[order]) == 0] = -1
     at = int(f1.argmax())
     high = logits[order[at]]
@@ -164,7 +167,9 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Networ
     """
     order = F.xxhash64(F.lit("toxicity"), "doc_id")
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null")
-    chosen = [known.where(F.col("toxic") == k).dropDuplicates(["doc_id"]).orderBy(order, "doc_id").limit(sample) for k in (0, 1)]
+    known = known.where("toxic in (0, 1)").dropDuplicates(["doc_id"])
+    totals = dict(known.groupBy("toxic").count().collect())
+    chosen = [known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(sample) for k in (0, 1)]
     chosen = chosen[0].union(chosen[1])  # at most twice the sample, so it may be broadcast
     rows = documents.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
     rows = rows.select(F.col("text").cast("string"), F.col("lang").cast("string"), "toxic", (F.pmod(order, F.lit(4)) == 0).alias("held"))
@@ -186,13 +191,15 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Networ
     net = train([t for t, use in zip(texts, learn, strict=True) if use], toxic[learn])
     test = held if len(set(toxic[held])) == 2 else np.ones(len(held), bool)
     logits = np.array([net.logits(t, np.zeros(1, int))[0] for t, use in zip(texts, test, strict=True) if use])
+    # A sampled toxic document may stand for fewer others than a clean one.
+    weight = (totals[0] / min(totals[0], sample)) / (totals[1] / min(totals[1], sample))
     # Moved so that the best cut over all languages lies at CUT.
-    net.shift = np.log(CUT / (1 - CUT)) - best_cut(logits, toxic[test])
+    net.shift = np.log(CUT / (1 - CUT)) - best_cut(logits, toxic[test], weight)
     langs = np.array(found["lang"].to_pylist(), object)[test]
     for lang in set(langs):
         own = np.array([x == lang for x in langs])
         if toxic[test][own].sum() >= LEAST_TOXIC:
-            net.thresholds[lang] = float(_sigmoid(best_cut(logits[own], toxic[test][own]) + net.shift))
+            net.thresholds[lang] = float(_sigmoid(best_cut(logits[own], toxic[test][own], weight) + net.shift))
     return net
 
 
