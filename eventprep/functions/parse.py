@@ -61,7 +61,7 @@ def pattern_regex(pattern: str) -> tuple[str, list[str]]:
     missing = {"year", "month", "day"} - set(fields)
     if missing:
         raise ValueError(f"pattern {pattern!r} lacks {sorted(missing)}")
-    return "^" + "".join(regex) + "$", fields
+    return "^" + "".join(regex) + r"\z", fields
 
 
 def parse_timestamp(c: ColumnOrName, pattern: str, tz: str = "UTC") -> Column:

@@ -53,7 +53,7 @@ def enrich_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch load's core: cleanse both feeds, quarantine rejects, join, replace staging.
 
     Rejected rows go to separate click and item quarantine folders (ORC).  The
-    cleansed catalogue is written once and broadcast when small, otherwise
+    cleansed catalogue is written once and broadcast if it turns out small, otherwise
     joined so that a best-selling item is split across tasks.  The joined rows
     replace a staging snapshot table, all under a fresh run folder; the
     staging table is returned.
@@ -72,14 +72,14 @@ def enrich_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleansed clicks whose item is missing from the cleansed catalogue.
 
-    The catalogue is written once first (broadcast when small), so a
+    The catalogue is written once first (broadcast if it turns out small), so a
     best-selling item's clicks can be split across tasks.
     """
     tables = TableFolder(tables_dir)
     clicks = cleanse(tables.click_log(spark), CLICKS).result
     items = cleanse(tables.item_feed(spark), ITEMS).result
-    catalogue, small = plans.catalogue_snapshot(spark, items, f"{new_run_dir(spark, 'orphans')}/catalogue")
-    return join_on_key(clicks, catalogue, "item_id", "anti", broadcast_right=small)
+    catalogue = plans.catalogue_snapshot(spark, items, f"{new_run_dir(spark, 'orphans')}/catalogue")
+    return join_on_key(clicks, catalogue, "item_id", "anti")
 
 
 def unclicked_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,21 +39,22 @@ def join_on_key(
         return left.join(other.select(key), on=[key], how=spark_how).select(*left.columns)
     left_rest = [c for c in left.columns if c != key]
     right_rest = [c for c in right.columns if c != key]
-    if spark_how == "full":
-        return _full_join(left, other, key, left_rest, right_rest)
+    if spark_how in ("right", "full"):
+        return _keeping_right(left, other, key, left_rest, right_rest, "inner" if spark_how == "right" else "left")
     joined = left.join(other, on=[key], how=spark_how)
     return joined.select(key, *left_rest, *right_rest)
 
 
-def _full_join(left: DataFrame, right: DataFrame, key: str, left_rest: list[str], right_rest: list[str]) -> DataFrame:
-    """Full outer join as a left outer join plus the right rows whose key no left row has.
+def _keeping_right(
+    left: DataFrame, right: DataFrame, key: str, left_rest: list[str], right_rest: list[str], how: str
+) -> DataFrame:
+    """Right or full outer join: an inner or left join plus the right rows whose key no left row has.
 
-    Adaptive execution splits a hot key only in inner, semi, anti and one-sided
-    outer joins, so the full join is built from those: the left outer join is
-    splittable on the (large, skewed) left side, and unmatched right rows are
-    found against the left's distinct keys, which cannot be skewed.
+    Adaptive execution can split a hot key of the left side in inner and left
+    joins, but not in right and full ones.  Unmatched right rows are found
+    against the left's distinct keys, which cannot be skewed.
     """
-    matched = left.join(right, on=[key], how="left").select(key, *left_rest, *right_rest)
+    matched = left.join(right, on=[key], how=how).select(key, *left_rest, *right_rest)
     left_keys = left.select(key).where(F.col(key).isNotNull()).distinct()
     unmatched = right.join(left_keys, on=[key], how="left_anti")
     types = {f.name: f.dataType for f in left.schema.fields}

@@ -17,31 +17,22 @@ def enrich(clicks: DataFrame, items: DataFrame) -> DataFrame:
     return join_on_key(clicks, items, "item_id", "inner").select(*STAGING_COLUMNS)
 
 
-# Largest cleansed catalogue, in bytes on disk, that is broadcast to every task.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def catalogue_snapshot(
-    spark: SparkSession, items: DataFrame, folder: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> tuple[DataFrame, bool]:
-    """Write the cleansed catalogue once under ``folder``; return it read back and whether it is small.
+def catalogue_snapshot(spark: SparkSession, items: DataFrame, folder: str) -> DataFrame:
+    """Write the cleansed catalogue once under ``folder`` and read it back.
 
     Read back from files, the catalogue reaches a join through its own
     shuffle rather than its dedup's partitioning, so adaptive execution may
-    split a best-selling item's partition on the click side.  ``small`` means
-    at most ``broadcast_limit`` bytes on disk, safe to broadcast.
+    split a best-selling item's partition on the click side, or broadcast a
+    catalogue that turns out small.
     """
     snapshot = SnapshotTable(folder, items.schema)
     snapshot.replace(spark, items)
-    return snapshot.read(spark), (snapshot.size_bytes(spark) or 0) <= broadcast_limit
+    return snapshot.read(spark)
 
 
-def enrich_via_snapshot(
-    spark: SparkSession, clicks: DataFrame, items: DataFrame, folder: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
-    """:func:`enrich` against a written catalogue: broadcast when small, else a skew-splittable join."""
-    catalogue, small = catalogue_snapshot(spark, items, folder, broadcast_limit)
-    return join_on_key(clicks, catalogue, "item_id", "inner", broadcast_right=small).select(*STAGING_COLUMNS)
+def enrich_via_snapshot(spark: SparkSession, clicks: DataFrame, items: DataFrame, folder: str) -> DataFrame:
+    """:func:`enrich` against a written catalogue, which adaptive execution may broadcast or split."""
+    return enrich(clicks, catalogue_snapshot(spark, items, folder))
 
 
 def orphan_clicks(clicks: DataFrame, items: DataFrame) -> DataFrame:

@@ -19,13 +19,21 @@ def read_declared(
 ) -> DataFrame:
     """Read ``path`` with a declared schema (no inference), failing on a missing or empty input.
 
-    CSV files are read with a header line.  The emptiness test reads at most
-    one row.
+    CSV files are read with a header line, and columns are matched by its names,
+    in any order; a missing column raises.  Files read together must share one
+    order.  The emptiness test reads at most one row.
     """
-    opts = {"header": "true"} if fmt == "csv" else {}
+    opts = {"header": "true", "enforceSchema": "false"} if fmt == "csv" else {}
     opts.update(options or {})
     try:
-        df = spark.read.format(fmt).schema(schema).options(**opts).load(path)
+        if fmt == "csv" and str(opts["header"]).lower() == "true":
+            found = spark.read.format(fmt).options(**opts).load(path).columns
+            if missing := [c for c in schema.names if c not in found]:
+                raise MissingInputError(f"csv input {path} lacks the columns {missing}")
+            given = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in found])
+            df = spark.read.format(fmt).schema(given).options(**opts).load(path).select(*schema.names)
+        else:
+            df = spark.read.format(fmt).schema(schema).options(**opts).load(path)
     except AnalysisException as exc:
         raise MissingInputError(f"cannot read {fmt} input {path}: {exc}") from exc
     if require_rows:

@@ -45,7 +45,14 @@ def query_settings(spark: SparkSession, state_partitions: int | None):
 
 
 def default_state_partitions(spark: SparkSession) -> int:
-    """Two state partitions per core the application has."""
+    """The session's ``spark.eventprep.statePartitions``, or else two for each core the application has now.
+
+    The number is fixed in a query's checkpoint for good, so set it for a
+    cluster that grows after its start.
+    """
+    chosen = spark.conf.get("spark.eventprep.statePartitions", None)
+    if chosen:
+        return int(chosen)
     return max(2, 2 * spark.sparkContext.defaultParallelism)
 
 

@@ -139,7 +139,7 @@ def test_a_best_selling_item_is_split_when_the_catalogue_is_not_broadcast(spark,
         for k, v in settings.items():
             spark.conf.set(k, v)
         df = enrich_via_snapshot(
-            spark, cleanse(clicks, CLICKS).result, cleanse(items, ITEMS).result, f"{scratch}/catalogue", broadcast_limit=0
+            spark, cleanse(clicks, CLICKS).result, cleanse(items, ITEMS).result, f"{scratch}/catalogue"
         )
         assert len(df.collect()) == 30000
         plan = physical(df)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventprep.errors import EmptyInputError, MissingInputError, PublishError, QualityCheckError
+from eventprep.functions.parse import parse_timestamp
+from eventprep.operators.merge import upsert_by_key
 from eventprep.plans.cleanse import cleanse
 from eventprep.plans.enrich import enrich, orphan_clicks, unclicked_items
 from eventprep.plans.gate import merge_into, promote_if_clean
@@ -233,3 +235,65 @@ def test_partitioned_jdbc_read_keeps_every_row(spark, scratch):
     assert df.rdd.getNumPartitions() == 4
     assert sorted(df.collect(), key=repr) == sorted(table.read(spark).collect(), key=repr)
     assert table.partitioned(spark, "item_price", 3).read(spark).count() == 50
+
+
+def test_a_writer_that_read_an_older_snapshot_fails(spark, scratch):
+    table = SnapshotTable(f"{scratch}/t")
+    table.replace(spark, spark.range(1))
+    seen = table.version(spark)
+    table.replace(spark, spark.range(2))
+    with pytest.raises(PublishError):
+        table.replace(spark, spark.range(3), version=seen)
+    assert table.read(spark).count() == 2
+
+
+def test_a_pointer_left_empty_by_a_crash_is_passed_over(spark, scratch):
+    table = SnapshotTable(f"{scratch}/t")
+    table.replace(spark, spark.range(2))
+    with open(f"{scratch}/t/_pointers/{1:020d}", "w"):
+        pass
+    assert table.read(spark).count() == 2
+    table.replace(spark, spark.range(3))
+    assert table.read(spark).count() == 3
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch):
+    schema = "a string, b int"
+    spark.createDataFrame([(1, "x", "y")], "b int, other string, a string").write.option("header", True).csv(f"{scratch}/csv")
+    declared = spark.createDataFrame([], schema).schema
+    assert [tuple(r) for r in read_declared(spark, f"{scratch}/csv", declared, "csv").collect()] == [("y", 1)]
+    with pytest.raises(MissingInputError):
+        read_declared(spark, f"{scratch}/csv", spark.createDataFrame([], "a string, c int").schema, "csv")
+
+
+def test_merging_twice_keeps_null_keys_once(spark):
+    target = spark.createDataFrame([(None, 1), ("k", 2)], "key string, n int")
+    changes = spark.createDataFrame([(None, 3)], "key string, n int")
+    once = upsert_by_key(target, changes, ["key"])
+    assert sorted(r.n for r in upsert_by_key(once, changes, ["key"]).collect()) == sorted(r.n for r in once.collect()) == [2, 3]
+
+
+def test_a_time_with_a_line_break_is_unreadable(spark):
+    df = spark.createDataFrame([("03/01/2026 1:00\n",), ("03/01/2026 1:00",)], "t string")
+    assert [r.t is None for r in df.select(parse_timestamp("t", "MM/dd/yyyy H:mm").alias("t")).collect()] == [True, False]
+
+
+class _Recorded(JdbcTable):
+    """A stand-in for a database: it keeps the statements and takes every table to exist."""
+
+    def _exists(self, spark, table):
+        return True
+
+    def _execute(self, spark, statements, ignore_errors=False):
+        self.properties.setdefault("statements", []).append(statements)
+
+
+def test_mysql_swaps_tables_in_one_statement(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.save", lambda self: None)
+    monkeypatch.setattr(_Recorded, "_write_options", lambda self, table: {})
+    table = _Recorded("jdbc:mysql://none/shop", "shop.staging", {})
+    table.replace(spark, spark.range(1))
+    swap, drop = table.properties["statements"]
+    assert len(swap) == 1 and swap[0].startswith("RENAME TABLE shop.staging TO ") and swap[0].endswith(" TO shop.staging")
+    assert drop[0].startswith("DROP TABLE SHOP.STAGING_LOAD_") and drop[0].endswith("_OLD")
+    assert _Recorded("jdbc:postgresql://none/x", "shop.staging", {})._rename_sql("shop.side", "shop.staging").endswith("RENAME TO staging")
