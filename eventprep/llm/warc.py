@@ -42,10 +42,12 @@ def write_archive(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:
     small = written(full.select("page_id", "url", "payload_key", F.sha1("payload").alias("sha1"), F.length("payload").alias("size")), "pages")
     keepers = written(small.groupBy("payload_key").agg(F.max("page_id").alias("response")), "responses")
 
-    # The page number is part of the key, so a payload that very many pages share spreads over the tasks.
-    same = (F.col("k.payload_key") == F.col("f.payload_key")) & F.col("k.response").eqNullSafe(F.col("f.page_id"))
-    stored = full.alias("f").join(keepers.alias("k"), same).select("f.payload_key", "payload")
-    stored.dropDuplicates(["payload_key"]).write.parquet(f"{folder}/payloads")
+    # The page number is part of the key, so a payload that very many pages share spreads over
+    # the tasks; what the join has brought together is also free of repeats without another shuffle.
+    numbered = lambda df, page: df.withColumn("page", F.coalesce(page, F.lit(-1).cast("long")))
+    key = ["payload_key", "page"]
+    stored = numbered(full, "page_id").select(*key, "payload").join(numbered(keepers, "response").select(*key), key).dropDuplicates(key)
+    stored.select("payload_key", "payload").write.parquet(f"{folder}/payloads")
 
     revisits = (F.col("size") >= least) & ~F.col("page_id").eqNullSafe(F.col("response"))
     kind = F.when(revisits, "revisit").otherwise("response")
