@@ -180,8 +180,7 @@ def _outside_leaders(nodes: DataFrame, members: DataFrame, groups: DataFrame, se
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Keep the pairs whose full shingle sets are similar enough."""
-    pairs = written(pairs, "pairs")
+    """Keep those of the written ``pairs`` whose full shingle sets are similar enough."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     full = written(documents.join(ids, "doc_id").mapInArrow(_full_sets, "id long, shingles array<long>"), "sets")
     own = lambda side: full.select(F.col("id").alias(side), F.col("shingles").alias(f"shingles_{side}"))
@@ -216,8 +215,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     nodes, members = _leaves(sets)
     leading = members.join(nodes, "node").where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-    links = written(_confirmed(_estimated(leading.distinct(), sets), texts), "links")
-    more = _confirmed(_outside_leaders(nodes, members, connected_components(links), sets), texts)
+    leading = written(_estimated(leading.distinct(), sets), "pairs")
+    links = written(_confirmed(leading, texts), "links")
+    # Pairs that were refused above meet again here; their full sets need no second look.
+    others = _outside_leaders(nodes, members, connected_components(links), sets).join(leading, ["a", "b"], "left_anti")
+    more = _confirmed(written(others, "pairs"), texts)
     groups = connected_components(links.union(more))
 
     reached = same.join(groups.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
