@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--item-topic", default="item_messages")
     stream.add_argument("--out", required=True, help="root of checkpoints, cleansed data, staging and quarantines")
     stream.add_argument("--form", choices=["plain", "lossless"], default="plain", help="message form of both topics")
+    stream.add_argument("--state-partitions", type=int, help="partitions of stream state, fixed at the first run")
+    stream.add_argument("--salt-buckets", type=int, default=8, help="tasks that share a hot item, fixed at the first run")
     stream.add_argument("--production", help="production snapshot table (default OUT/production)")
     return p
 
@@ -68,7 +70,16 @@ def run(argv: list[str] | None = None) -> dict:
         folder = args.topics_folder
         clicks = FolderTopic(folder, args.click_topic, files=f"{args.click_topic}*")
         items = FolderTopic(folder, args.item_topic, files=f"{args.item_topic}*")
-    return run_stream_load(spark, clicks, items, f"{out}/stream", production, form=args.form)
+    return run_stream_load(
+        spark,
+        clicks,
+        items,
+        f"{out}/stream",
+        production,
+        form=args.form,
+        salt_buckets=args.salt_buckets,
+        state_partitions=args.state_partitions,
+    )
 
 
 def main(argv: list[str] | None = None) -> int:

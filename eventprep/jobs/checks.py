@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventprep.errors import QualityCheckError
 from eventprep.jobs.tables import TableFolder
 from eventprep.operators import quality
 from eventprep.operators.compare import key_changes
@@ -13,19 +14,30 @@ from eventprep.operators.dedup import latest_per_key as _latest_per_key
 from eventprep.spec import STAGING
 
 
+def _outcome(check: DataFrame, what: str) -> DataFrame:
+    """Run a check that raises on failure, and turn either outcome into its row."""
+    try:
+        row = quality.require(check, what)
+    except QualityCheckError as failed:
+        row = failed.report
+    return check.sparkSession.createDataFrame([tuple(row[c] for c in check.columns)], check.schema)
+
+
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging row count and whether it is above zero."""
-    return quality.check_not_empty(TableFolder(tables_dir).staged_clicks(spark))
+    return _outcome(quality.check_not_empty(TableFolder(tables_dir).staged_clicks(spark)), "rows in staging")
 
 
 def check_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows with a missing session, click or visitor id, and whether there are none."""
-    return quality.check_null_keys(TableFolder(tables_dir).staged_clicks(spark), STAGING.gate_columns)
+    staged = TableFolder(tables_dir).staged_clicks(spark)
+    return _outcome(quality.check_null_keys(staged, STAGING.gate_columns), "filled keys in staging")
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows beyond one per (session, item), and whether there are none."""
-    return quality.check_unique_keys(TableFolder(tables_dir).staged_clicks(spark), STAGING.key_columns)
+    staged = TableFolder(tables_dir).staged_clicks(spark)
+    return _outcome(quality.check_unique_keys(staged, STAGING.key_columns), "unique keys in staging")
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ from eventprep.sources.files import read_output, write_files
 from eventprep.workspace import new_run_dir
 
 
+#: Labels that the load keeps in lower case.
+STAGING_TEXT_LOWER = (*CLICKS.lower_columns, *ITEMS.lower_columns)
+
+
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click times read with the strict click-time pattern; unreadable text gives NULL."""
     clicks = TableFolder(tables_dir).click_log(spark)
@@ -88,20 +92,11 @@ def unpack_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag difference between the raw clicks and their lossless encode/decode; empty when exact."""
     clicks = TableFolder(tables_dir).click_log(spark)
-    decoded = clicks.select(pack_lossless(CLICKS.columns).alias("value")).select(
-        *unpack_lossless(F.col("value"), CLICKS.columns)
-    )
-    return bag_diff(clicks, decoded, "input", "decoded")
-
-
-def clean_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleansed clicks: one row per session and item, the earliest click."""
-    return cleanse(TableFolder(tables_dir).click_log(spark), CLICKS).result
-
-
-def clean_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleansed catalogue: one row per item."""
-    return cleanse(TableFolder(tables_dir).item_feed(spark), ITEMS).result
+    both = clicks.select(F.struct(*CLICKS.columns).alias("input"), pack_lossless(CLICKS.columns).alias("value"))
+    both = both.select("input", F.struct(*unpack_lossless(F.col("value"), CLICKS.columns)).alias("decoded"))
+    # Rows that decode to themselves cancel out, so only the others are shuffled.
+    changed = both.where(~F.col("input").eqNullSafe(F.col("decoded")))
+    return bag_diff(changed.select("input.*"), changed.select("decoded.*"), "input", "decoded")
 
 
 def _quarantine(spark: SparkSession, rejected: DataFrame, label: str) -> DataFrame:
@@ -110,6 +105,20 @@ def _quarantine(spark: SparkSession, rejected: DataFrame, label: str) -> DataFra
     return spark.read.orc(folder)
 
 
+def clean_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed clicks: one row per session and item, the earliest click; rejected rows go to quarantine."""
+    clicks = cleanse(TableFolder(tables_dir).click_log(spark), CLICKS)
+    _quarantine(spark, clicks.rejected, "clicks")
+    return clicks.result
+
+
+def clean_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed catalogue: one row per item; rejected rows go to quarantine."""
+    items = cleanse(TableFolder(tables_dir).item_feed(spark), ITEMS)
+    _quarantine(spark, items.rejected, "items")
+    return items.result
+
+
 def quarantine_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw clicks rejected for a missing key, written as ORC to the click quarantine and read back."""
     rejected = cleanse(TableFolder(tables_dir).click_log(spark), CLICKS).rejected
@@ -122,6 +131,11 @@ def quarantine_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quarantine(spark, rejected, "items")
 
 
+def staging_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging table with every column as normalised text, for consumers that take no other type."""
+    return ops.as_text(TableFolder(tables_dir).staged_clicks(spark), STAGING_TEXT_LOWER)
+
+
 def unreadable_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct click-time texts that cannot be read, with their row counts."""
     clicks = TableFolder(tables_dir).click_log(spark)

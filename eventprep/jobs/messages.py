@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventprep.functions.messages import pack_plain
-from eventprep.jobs.tables import CLICK_MESSAGES, ITEM_MESSAGES, TableFolder
-from eventprep.operators.profile import malformed_messages, publish_lag
+from eventprep.jobs.tables import CLICK_MESSAGES, ITEM_MESSAGES, PARTITIONED_CLICK_MESSAGES, TableFolder
+from eventprep.operators.profile import malformed_messages, offset_gaps, publish_lag
 from eventprep.operators.profile import republished_messages as _republished
 from eventprep.sources.topics import FolderTopic, publish, read_batch
 from eventprep.spec import CLICK_TIME_PATTERN, CLICKS, ITEMS, DatasetSpec
@@ -45,6 +45,11 @@ def republished_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _republished(TableFolder(tables_dir).messages(spark, CLICK_MESSAGES))
 
 
+def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click records that expired unread: runs of offsets missing from each topic partition."""
+    return offset_gaps(TableFolder(tables_dir).messages(spark, PARTITIONED_CLICK_MESSAGES))
+
+
 def click_publish_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from click to publication for every click record with a readable time."""
     messages = TableFolder(tables_dir).messages(spark, CLICK_MESSAGES)

@@ -26,6 +26,14 @@ SELECT msg_offset, first_offset
 FROM (SELECT msg_offset, min(msg_offset) OVER (PARTITION BY value) AS first_offset FROM click_messages) m
 WHERE msg_offset > first_offset"""
 
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT topic_partition, msg_offset + 1 AS first_missing, next_offset - 1 AS last_missing,
+       next_offset - msg_offset - 1 AS missing, publish_ts AS published_before, next_ts AS published_after
+FROM (SELECT *, lead(msg_offset) OVER w AS next_offset, lead(publish_ts) OVER w AS next_ts
+      FROM partitioned_click_messages
+      WINDOW w AS (PARTITION BY topic_partition ORDER BY msg_offset))
+WHERE next_offset > msg_offset + 1"""
+
 CLICK_PUBLISH_LAG_SQL = f"""
 SELECT msg_offset, lag_seconds FROM (
   SELECT msg_offset,

@@ -14,6 +14,7 @@ CLICK_LOG = "click_log"
 ITEM_FEED = "item_feed"
 CLICK_MESSAGES = "click_messages"
 ITEM_MESSAGES = "item_messages"
+PARTITIONED_CLICK_MESSAGES = "partitioned_click_messages"
 STAGED_CLICKS = "staged_clicks"
 PROD_CLICKS = "prod_clicks"
 

@@ -62,6 +62,22 @@ def lower_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return _replace(df, {c: F.lower(F.col(c)) for c in columns})
 
 
+def as_text(df: DataFrame, lower: Iterable[str] = ()) -> DataFrame:
+    """Every column as trimmed, upper-case text, or lower-case for those in ``lower``.
+
+    Times are written in UTC whatever the session's zone, as ``2026-03-01 09:05:00``.
+    """
+    epoch = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+
+    def text(field: T.StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            value = epoch + F.make_dt_interval(secs=F.unix_micros(value).cast("decimal(24,6)") / 1_000_000)
+        return F.upper(trim_spaces(value.cast("string")))
+
+    return lower_columns(df.select(*(text(f).alias(f.name) for f in df.schema.fields)), lower)
+
+
 def flag_null_keys(
     df: DataFrame,
     keys: Iterable[str],

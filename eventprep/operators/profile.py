@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventprep.functions.keys import NULL_MARKERS, null_key_reason
@@ -74,18 +74,44 @@ def malformed_messages(messages: DataFrame, expected_fields: int, sep: str = ","
 def republished_messages(messages: DataFrame) -> DataFrame:
     """Records repeating an earlier record's value bytes, with the first offset of that value.
 
-    The first offset per value is an aggregation (combined map-side), joined
-    back on the value; a value repeated very often is split by adaptive skew
-    handling rather than processed in one task.
+    The first offset per repeated value is an aggregation (combined map-side),
+    joined back on the value; a value repeated very often is split by adaptive
+    skew handling rather than processed in one task.
     """
-    first = messages.groupBy("value").agg(F.min("msg_offset").alias("first_offset"))
-    first = first.withColumnRenamed("value", "__value")
+    first = messages.groupBy("value").agg(F.min("msg_offset").alias("first_offset"), F.count(F.lit(1)).alias("__n"))
+    first = first.where(F.col("__n") > 1).select(F.col("value").alias("__value"), "first_offset")
     joined = messages.select("msg_offset", "value").join(
         first, F.col("value").eqNullSafe(F.col("__value")), "inner"
     )
     return joined.where(F.col("msg_offset") > F.col("first_offset")).select("msg_offset", "first_offset")
 
 
+def offset_gaps(messages: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Runs of offsets missing inside each topic partition, with the publish times around them.
+
+    Records expired before a load reached them leave such runs.  Offsets are compared
+    within blocks of ``block`` offsets, and then the edges of the blocks with each
+    other, so the largest partition is spread over many tasks.
+    """
+    here = F.struct(F.col("msg_offset").alias("offset"), F.col("publish_ts").alias("at"))
+    rows = messages.select("topic_partition", F.floor(F.col("msg_offset") / block).alias("block"), here.alias("here"))
+    edges = rows.groupBy("topic_partition", "block").agg(F.min("here").alias("first"), F.max("here").alias("here"))
+    inside = Window.partitionBy("topic_partition", "block").orderBy("here")
+    across = Window.partitionBy("topic_partition").orderBy("block")
+    steps = rows.select("topic_partition", "here", F.lead("here").over(inside).alias("next")).union(
+        edges.select("topic_partition", "here", F.lead("first").over(across).alias("next"))
+    )
+    missing = F.col("next.offset") - F.col("here.offset") - 1
+    return steps.where(missing > 0).select(
+        "topic_partition",
+        (F.col("here.offset") + 1).alias("first_missing"),
+        (F.col("next.offset") - 1).alias("last_missing"),
+        missing.alias("missing"),
+        F.col("here.at").alias("published_before"),
+        F.col("next.at").alias("published_after"),
+    )
+
+
 def publish_lag(
     messages: DataFrame, time_field: int, pattern: str, tz: str = "UTC", sep: str = ","
 ) -> DataFrame:

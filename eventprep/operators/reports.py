@@ -53,11 +53,13 @@ def session_summary(prod: DataFrame) -> DataFrame:
     )
 
 
-def distinct_visitors_approx(prod: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct visitors per item (HyperLogLog++, relative std. error ``rsd``)."""
-    return prod.groupBy("item_id").agg(
-        F.approx_count_distinct("visitor_id", rsd=rsd).cast("bigint").alias("visitors")
-    )
+def distinct_visitors_approx(prod: DataFrame, log_buckets: int = 13) -> DataFrame:
+    """Estimated distinct visitors per item, about 1 % off with the default 2**13 buckets.
+
+    The sketches start as short lists, so the many items with few clicks stay small.
+    """
+    sketch = F.hll_sketch_agg("visitor_id", log_buckets)
+    return prod.groupBy("item_id").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("visitors"))
 
 
 def price_quantiles_approx(prod: DataFrame, accuracy: int = 10000) -> DataFrame:

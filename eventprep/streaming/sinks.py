@@ -45,15 +45,12 @@ def query_settings(spark: SparkSession, state_partitions: int | None):
 
 
 def default_state_partitions(spark: SparkSession) -> int:
-    """The session's ``spark.eventprep.statePartitions``, or else two for each core the application has now.
+    """The session's ``spark.eventprep.statePartitions``, or else its ``spark.sql.shuffle.partitions``.
 
-    The number is fixed in a query's checkpoint for good, so set it for a
-    cluster that grows after its start.
+    The number is fixed in a query's checkpoint for good, so choose it for the
+    size that the state will reach, not for the first run.
     """
-    chosen = spark.conf.get("spark.eventprep.statePartitions", None)
-    if chosen:
-        return int(chosen)
-    return max(2, 2 * spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get("spark.eventprep.statePartitions", None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _trigger(writer, available_now: bool, interval: str | None):

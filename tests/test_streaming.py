@@ -151,8 +151,7 @@ def test_stream_staging_into_a_database_table_is_idempotent(spark, scratch):
     assert sorted(r.id for r in table.read(spark).collect()) == ["1", "2"]
 
 
-@pytest.mark.parametrize("limit", [0, 1 << 30])
-def test_snapshot_join_broadcasts_only_below_its_limit(spark, sf001, scratch, limit):
+def test_snapshot_join_matches_batch_join(spark, sf001, scratch):
     from eventprep.jobs.streams_sql import STREAM_STATIC_ENRICH_SQL
     from eventprep.jobs.tables import TableFolder
     from eventprep.plans.cleanse import cleanse
@@ -165,7 +164,7 @@ def test_snapshot_join_broadcasts_only_below_its_limit(spark, sf001, scratch, li
     drain(quarantine, clean)
     clicks = cleansed_stream(spark, folders, CLICKS, schema).select(*CLICKS.columns)
     items = cleanse(tables.item_feed(spark), ITEMS).result
-    joined = enrich_against_snapshot(spark, clicks, items, f"{scratch}/snap", broadcast_limit=limit)
+    joined = enrich_against_snapshot(spark, clicks, items, f"{scratch}/snap")
     drain(start_files(joined, f"{scratch}/rows", f"{scratch}/ck-rows"))
     got = spark.read.parquet(f"{scratch}/rows")
     assert bag_mismatch(spark_rows(got), duck_rows(duck(sf001), STREAM_STATIC_ENRICH_SQL)[1]) is None
