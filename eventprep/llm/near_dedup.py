@@ -9,8 +9,10 @@ each link is confirmed on the full sets.
 
 Only the links that connect documents matter for the groups, so a node first
 compares its members with one leader. After those links are joined into groups,
-only members outside the leader's group are compared with the whole node. A
-thousand near copies thus cost thousands of comparisons, not a million links.
+only members outside the leader's group are compared with the whole node. There a
+pair leaves its task only if samples of both sets agree too, and members that are
+surely linked count as one group at once. A thousand near copies thus cost
+thousands of links, not a million.
 """
 
 from __future__ import annotations
@@ -35,10 +37,15 @@ TREES = 12
 SMALL_NODE = 256
 LEVELS = 3
 #: Sets on either side of one exhaustive comparison.
-BLOCK = 2048
+BLOCK = 1024
 #: Share of equal coordinates below which a pair isn't confirmed on full sets; at
 #: similarity 0.75 a signature falls below it about once in 200,000 pairs.
 LEAST_ESTIMATE = 0.5
+#: Smallest shingle hashes of a set that its sample holds; most sets are held whole.
+SAMPLE = 512
+#: Similarity of samples, in percent, below which a pair of larger sets isn't confirmed:
+#: five standard deviations under the similarity asked for.
+LEAST_SAMPLED_PERCENT = 65
 
 _STEPS = mix(np.arange(101, 101 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
@@ -75,6 +82,12 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out.view(np.int32)
 
 
+def _samples(sets: list[np.ndarray]) -> pa.ListArray:
+    """The upper halves of the smallest hashes of each set, in order."""
+    smallest = [(s[:SAMPLE] >> np.uint64(32)).astype(np.uint32) for s in sets]
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, smallest)]).astype(np.int32), np.concatenate(smallest).view(np.int32))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets, done = [], 0
@@ -89,8 +102,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         pa.array(np.array([s.sum() for s in sets], np.uint64).view(np.int64)),
                         pa.array(np.array([mix(s).sum() for s in sets], np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(np.arange(0, signatures.size + 1, COORDINATES, dtype=np.int32), signatures.ravel()),
+                        _samples(sets),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "signature"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "signature", "sample"],
                 )
                 sets, done = [], i
 
@@ -146,25 +160,54 @@ def _estimated(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(own("a"), "a").join(own("b"), "b").where(same >= LEAST_ESTIMATE * COORDINATES).select("a", "b")
 
 
+def _sampled(hashes: np.ndarray, starts: np.ndarray, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets may be similar enough to set ``i`` by their samples, and which surely are.
+
+    Two samples are compared up to the largest hash that both cover. Sets held whole are thus
+    compared exactly, but for a rare collision of half hashes, which only adds to what they share.
+    """
+    own = hashes[starts[i] : starts[i + 1]]
+    sizes = starts[others + 1] - starts[others]
+    before = np.cumsum(sizes) - sizes
+    theirs = hashes[np.repeat(starts[others] - before, sizes) + np.arange(sizes.sum())]
+    covered = lambda size, last: np.where(size < SAMPLE, np.uint32(2**32 - 1), last)
+    limit = np.minimum(covered(sizes, hashes[starts[others + 1] - 1]), covered(len(own), own[-1]))
+    counted = theirs <= np.repeat(limit, sizes)
+    shared = counted & (own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs)
+    common = np.add.reduceat(shared.astype(np.int64), before)
+    union = np.add.reduceat(counted.astype(np.int64), before) + np.searchsorted(own, limit, "right") - common
+    whole = (sizes < SAMPLE) & (len(own) < SAMPLE)
+    similar = 100 * common >= np.where(whole, SIMILARITY_PERCENT, LEAST_SAMPLED_PERCENT) * union
+    return similar, whole & (100 * (common - 1) >= SIMILARITY_PERCENT * (union + 1))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of similar signatures in each block: its members outside the leader's group against all."""
+    """Links of similar sets in each block, from its members outside the leader's group to all others."""
     for table in sorted_groups(batches, "block"):
-        block, ids, group, rest = (table.column(c).to_numpy() for c in ("block", "id", "component", "rest"))
+        table = table.combine_chunks()
+        block, ids, group, rest, every = (table.column(c).to_numpy() for c in ("block", "id", "component", "rest", "every"))
+        group = group.copy()
         signatures = table.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        samples = table.column("sample").combine_chunks()
+        hashes = samples.flatten().to_numpy().view(np.uint32)
+        starts = np.concatenate([[0], np.cumsum(samples.value_lengths().to_numpy())])
         cuts = np.flatnonzero(np.diff(block)) + 1
-        pairs = []
+        pairs = [np.zeros((2, 0), np.int64)]
         for start, end in zip([0, *cuts], [*cuts, len(block)], strict=True):
             mine = np.arange(start, end)
-            everyone = mine[~rest[start:end]]
+            everyone, inside = mine[every[start:end]], group[start:end]
             for i in mine[rest[start:end]]:
                 other = everyone[group[everyone] != group[i]]
                 other = other[(signatures[other] == signatures[i]).sum(1) >= LEAST_ESTIMATE * COORDINATES]
-                pairs.append(np.stack([np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])]))
-        a, b = np.unique(np.concatenate(pairs, 1), axis=1) if pairs else np.zeros((2, 0), np.int64)
+                if len(other):
+                    similar, surely = _sampled(hashes, starts, i, other)
+                    pairs.append(np.stack([np.minimum(ids[i], ids[other[similar]]), np.maximum(ids[i], ids[other[similar]])]))
+                    inside[np.isin(inside, group[other[surely]])] = group[i]
+        a, b = np.unique(np.concatenate(pairs, 1), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _outside_leaders(nodes: DataFrame, members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _outside_leaders(nodes: DataFrame, members: DataFrame, groups: DataFrame, sets: DataFrame, samples: DataFrame) -> DataFrame:
     """Similar pairs in each node between a member outside its leader's group and a member of another group."""
     named = lambda df, key, out: df.join(groups.select(F.col("id").alias("_id"), F.col("component").alias("_c")), F.col(key) == F.col("_id"), "left").withColumn(out, F.coalesce("_c", key)).drop("_id", "_c")
     inside = named(members, "id", "component").join(named(nodes, "leader", "lead"), "node").withColumn("rest", F.col("component") != F.col("lead"))
@@ -173,9 +216,15 @@ def _outside_leaders(nodes: DataFrame, members: DataFrame, groups: DataFrame, se
     parts = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
     rows = inside.drop("rest").join(rests, "node").withColumns({"wide": parts("size"), "high": parts("rests")})
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = rows.select("node", "id", "component", F.lit(False).alias("rest"), dealt("wide").alias("x"), F.explode(F.sequence(F.lit(0), F.col("high") - 1)).alias("y"))
-    outside = rows.where("component <> lead").select("node", "id", "component", F.lit(True).alias("rest"), F.explode(F.sequence(F.lit(0), F.col("wide") - 1)).alias("x"), dealt("high").alias("y"))
-    blocks = every.union(outside).select(F.xxhash64("node", "x", "y").alias("block"), "id", "component", "rest").join(sets, "id")
+    outside, alone = F.col("component") != F.col("lead"), (F.col("wide") == 1) & (F.col("high") == 1)
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    # In a node of one block, a member's row stands on both sides.
+    every = rows.select("node", "id", "component", (alone & outside).alias("rest"), F.lit(True).alias("every"), dealt("wide").alias("x"), upto("high").alias("y"))
+    rest = rows.where(~alone & outside).select("node", "id", "component", F.lit(True).alias("rest"), F.lit(False).alias("every"), upto("wide").alias("x"), dealt("high").alias("y"))
+    # One byte of each coordinate tells different ones apart well enough.
+    short = F.transform("signature", lambda x: (x.bitwiseAND(F.lit(255)) - 128).cast("tinyint")).alias("signature")
+    marks = written(sets.join(rows.select("id").distinct(), "id").join(samples, "id").select("id", short, "sample"), "marks")
+    blocks = every.union(rest).select(F.xxhash64("node", "x", "y").alias("block"), "id", "component", "rest", "every").join(marks, "id")
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_compare, "a long, b long").distinct()
 
 
@@ -205,7 +254,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = written(
-        texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"), "signatures"
+        texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>, sample array<int>"), "signatures"
     )
     # Documents with equal sets are one from here on, under their smallest id.
     same = described.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"))
@@ -218,7 +267,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     leading = written(_estimated(leading.distinct(), sets), "pairs")
     links = written(_confirmed(leading, texts), "links")
     # Pairs that were refused above meet again here; their full sets need no second look.
-    others = _outside_leaders(nodes, members, connected_components(links), sets).join(leading, ["a", "b"], "left_anti")
+    samples = described.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "sample")
+    others = _outside_leaders(nodes, members, connected_components(links), sets, samples).join(leading, ["a", "b"], "left_anti")
     more = _confirmed(written(others, "pairs"), texts)
     groups = connected_components(links.union(more))
 
@@ -226,7 +276,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     reached = reached.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (
-        described.drop("signature").join(written(reached, "reached"), ["set_a", "set_b"], "left")
+        described.drop("signature", "sample").join(written(reached, "reached"), ["set_a", "set_b"], "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
