@@ -37,7 +37,7 @@ TREES = 12
 SMALL_NODE = 256
 LEVELS = 3
 #: Sets on either side of one exhaustive comparison.
-BLOCK = 1024
+BLOCK = 512
 #: Share of equal coordinates below which a pair isn't confirmed on full sets; at
 #: similarity 0.75 a signature falls below it about once in 200,000 pairs.
 LEAST_ESTIMATE = 0.5
