@@ -60,7 +60,7 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of each document that repeat an earlier line of the corpus, up to one edit."""
+    """Lines of each document that repeat an earlier line of the corpus, exactly or up to a few edits."""
     return line_dedup.duplicate_lines(_table(spark, tables_dir, "documents"))
 
 

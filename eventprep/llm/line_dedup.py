@@ -1,102 +1,91 @@
 """Near-duplicate lines by a segment-partition edit join.
 
-If two lines differ by at most ``t`` edits and one is cut into ``t + 1`` segments, the
-other holds at least one of them unchanged, near the same place. So every line is
-indexed under its segments and length, and looks up the few substrings of its own
-that could be a segment of a line as long or a little shorter. Pairs that meet are
-verified by a banded edit distance, whose band is kept in the bits of a number.
+How many edits two lines may be apart grows with their length. If they differ by at most
+``t`` edits and one is cut into ``t + 1`` segments, the other holds at least one of them
+unchanged, near the same place. So every line is indexed under its segments and its class
+of length, and looks up the substrings of its own that could be a segment of a line as
+long or a little shorter. Pairs that meet are verified by a banded edit distance.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventprep.llm.shared import written
 
-#: Edits (characters inserted, deleted or replaced) up to which lines count as near duplicates.
+#: Edits (characters inserted, deleted or replaced) up to which lines of any length count as near duplicates.
 EDITS = 1
+#: Longer lines may be one edit apart for each so many characters of the shorter one.
+CHARACTERS_PER_EDIT = 50
 #: Shorter lines are only compared for equality.
 LEAST_CHARACTERS = 20
+#: From this length on, segments could have moved by more than their own length, and are looked for everywhere.
+LONG = CHARACTERS_PER_EDIT**2
+#: Characters of a long line that are cut out at once, as finding a place in a text takes longer the later it is.
+PIECE = 1024
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of segment ``i`` of a line: even parts, the longer ones last."""
-    parts = edits + 1
-    short, longer = F.floor(length / parts), F.pmod(length, F.lit(parts))
-    before = F.greatest(F.lit(0), longer - (parts - i))
-    return (short * i + before + 1).cast("int"), (short + (longer > parts - 1 - i).cast("int")).cast("int")
+def allowed_edits(length: Column, edits: int) -> Column:
+    """Edits up to which a line counts as near to one of ``length`` characters that is no longer."""
+    return F.greatest(F.lit(edits), F.floor(length / CHARACTERS_PER_EDIT).cast("int"))
 
 
-def _index_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    found = []
-    for i in range(edits + 1):
-        start, size = _segment(length, i, edits)
-        found.append(F.xxhash64(length, F.lit(i), F.substring(line, start, size)))
-    return found
+def _class(length: Column) -> Column:
+    """The least length of a line's class; all lines of a class have segments of one size."""
+    per = CHARACTERS_PER_EDIT
+    step = F.when(length < per, 1).when(length < 2 * per, per // 5).otherwise(per)
+    return F.least(length - F.pmod(length, step), F.lit(LONG)).cast("int")
 
 
-def _probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """Keys of the substrings that a line up to ``edits`` shorter could hold as its segment."""
-    found = []
-    for less in range(edits + 1):
-        other = length - less
-        for i in range(edits + 1):
-            start, size = _segment(other, i, edits)
-            # The edits before segment i and those after it bound how far it can have moved.
-            for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
-                found.append(F.xxhash64(other, F.lit(i), F.substring(line, start + shift, size)))
-    return found
+def _segment_size(least: Column, edits: int) -> Column:
+    return F.floor(least / (allowed_edits(least, edits) + 1)).cast("int")
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two strings are at most ``edits`` (up to 30) edits apart.
+def _key(least: Column, i: Column, segment: Column) -> Column:
+    return F.xxhash64(least, F.when(least < LONG, i).otherwise(-1), segment)
 
-    Bit ``d + edits`` of the ``e``-th number says whether the first ``i`` characters of ``a``
-    become the first ``i + d`` of ``b`` with at most ``e`` edits. Each character of ``a`` moves
-    the whole band on with a few operations on bits.
-    """
-    band, full = range(-edits, edits + 1), (1 << (2 * edits + 1)) - 1
-    masked = lambda x: x.bitwiseAND(F.lit(full).cast("long"))
-
-    def inserted(levels: list[Column]) -> list[Column]:
-        """One more character of ``b`` costs an edit and moves up the band."""
-        out = levels[:1]
-        for level in levels[1:]:
-            out.append(level.bitwiseOR(masked(F.shiftleft(out[-1], 1))))
-        return out
-
-    def step(one: Column, other: Column, state: Column, i: Column) -> Column:
-        now = [state[f"e{e}"] for e in range(edits + 1)]
-        letter = F.get(one, i)
-        same = reduce(Column.bitwiseOR, [F.when(F.get(other, i + d) == letter, F.lit(1 << (d + edits)).cast("long")).otherwise(F.lit(0).cast("long")) for d in band])
-        moved = [now[0].bitwiseAND(same)]
-        for e in range(1, edits + 1):
-            # Kept where equal; else replaced, or deleted from `a`, for one edit.
-            moved.append(now[e].bitwiseAND(same).bitwiseOR(now[e - 1]).bitwiseOR(F.shiftright(now[e - 1], 1)))
-        return F.struct(*(x.alias(f"e{e}") for e, x in enumerate(inserted(moved))))
-
-    start = [(1 << edits) * ((1 << (e + 1)) - 1) & full for e in range(edits + 1)]
-    first = F.struct(*(F.lit(x).cast("long").alias(f"e{e}") for e, x in enumerate(start)))
-    apart = F.length(b) - F.length(a)
-    # As the variable of a lambda, the characters are split once and not again at every step.
-    letters = F.array(F.struct(F.split(a, "").alias("one"), F.split(b, "").alias("other")))
-    steps = F.sequence(F.lit(0), F.greatest(F.length(a) - 1, F.lit(0)))
-    walked = F.transform(letters, lambda pair: F.aggregate(steps, first, lambda state, i: step(pair["one"], pair["other"], state, i)))
-    end = F.when(F.length(a) == 0, first).otherwise(F.get(walked, F.lit(0)))
-    reached = F.pmod(F.floor(end[f"e{edits}"] / F.pow(F.lit(2.0), apart + edits)), F.lit(2)) == 1
-    return (F.abs(apart) <= edits) & F.when(F.abs(apart) <= edits, reached).otherwise(False)
+
+def _index_keys(line: Column, length: Column, edits: int) -> Column:
+    least = _class(length)
+    size = _segment_size(least, edits)
+    return F.transform(F.sequence(F.lit(0), allowed_edits(length, edits)), lambda i: _key(least, i, F.substring(line, i * size + 1, size)))
+
+
+def _probe_keys(line: Column, length: Column, edits: int, shortest: int) -> Column:
+    """Keys of the substrings that an equally long or shorter line near to this one could hold as its segment."""
+
+    def moved(least: Column) -> Column:
+        most, size = allowed_edits(least, edits), _segment_size(least, edits)
+        # Some segment i is unchanged with exactly i edits before it, and so with no more than the rest after it.
+        starts = lambda i: F.sequence(i * size - F.least(i, most - i), i * size + i)
+        return F.flatten(F.transform(F.sequence(F.lit(0), most), lambda i: F.transform(starts(i), lambda at: _key(least, i, F.substring(line, at + 1, size)))))
+
+    def everywhere(least: Column) -> Column:
+        size = _segment_size(F.lit(LONG), edits)
+        pieces = F.transform(F.sequence(F.lit(0), F.floor((length - size) / PIECE).cast("int")), lambda n: F.substring(line, n * PIECE + 1, size + PIECE - 1))
+        inside = lambda piece: F.transform(F.sequence(F.lit(1), F.length(piece) - size + 1), lambda at: _key(least, F.lit(-1), F.substring(piece, at, size)))
+        return F.flatten(F.transform(pieces, inside))
+
+    shorter = F.sequence(F.greatest(length - allowed_edits(length, edits), F.lit(shortest)), length)
+    classes = F.array_distinct(F.transform(shorter, _class))
+    return F.flatten(F.transform(classes, lambda least: F.when(least < LONG, moved(least)).otherwise(everywhere(least))))
+
+
+def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
+    """Whether two strings are at most ``edits`` edits apart."""
+    return F.call_function("levenshtein", a, b, F.lit(edits)) >= 0
 
 
 def duplicate_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARACTERS) -> DataFrame:
     """Find the lines of each document that repeat an earlier line of the corpus, exactly or nearly.
 
     Reads ``doc_id`` and ``text``. Lines end at line feeds; spaces around them don't count, and
-    blank lines are never repeats. A line goes if it equals an earlier one, or if a line at most
-    ``edits`` edits apart first occurs earlier; documents are ordered by ``doc_id``. Lines under
-    ``least`` characters (at least ``edits + 1``) are only compared for equality.
+    blank lines are never repeats. A line goes if it equals an earlier one, or if a line near to it
+    first occurs earlier; documents are ordered by ``doc_id``. Lines are near if they are at most
+    ``edits`` (below ``CHARACTERS_PER_EDIT``) edits apart, or one for each ``CHARACTERS_PER_EDIT``
+    characters of the shorter line if that is more. Lines under ``least`` characters (at least
+    ``edits + 1``) are only compared for equality.
 
     Returns one row per ``doc_id``: ``n_lines``, ``equal_lines`` and ``near_lines`` (numbers of the
     lines that go, from 0) and ``near_links`` (different lines near to one of its own). Texts
@@ -111,17 +100,21 @@ def duplicate_lines(documents: DataFrame, edits: int = EDITS, least: int = LEAST
     places = written(lines.select("doc_id", "number", "id"), "lines")
     firsts = written(places.groupBy("id").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("copies")), "firsts")
 
-    # Equal lines give equal keys, so each task sends a key of a repeated line once.
-    long = lines.where(size >= max(least, edits + 1))
-    keyed = lambda keys: long.select(F.explode(F.array(*keys(F.col("line"), size, edits))).alias("key"), "id")
-    index, probes = keyed(_index_keys).distinct(), keyed(_probe_keys).distinct().withColumnRenamed("id", "other")
-    pairs = index.join(probes, "key").where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    pairs = written(pairs.distinct(), "line_pairs")
+    # Each line once, however often it is repeated.
+    shortest = max(least, edits + 1)
+    texts = written(lines.where(size >= shortest).groupBy("id").agg(F.min("line").alias("line")).withColumn("length", size), "line_texts")
+    line, length = F.col("line"), F.col("length")
+    # Arrays of keys are never empty; a plain explode would first make them once more to test that.
+    keyed = lambda keys: F.explode_outer(F.array_distinct(keys)).alias("key")
+    index = texts.select(keyed(_index_keys(line, length, edits)), "id", "length")
+    probes = texts.select(keyed(_probe_keys(line, length, edits, shortest)), F.col("id").alias("other"), F.col("length").alias("other_length"))
+    longer = F.col("other_length") - length
+    pairs = index.join(probes, "key").where((F.col("id") != F.col("other")) & longer.between(F.lit(0), allowed_edits(length, edits)))
+    pairs = written(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line_pairs")
 
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = written(long.select("id", "line").join(ids, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "line_texts")
     own = lambda side: texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}"))
-    near = pairs.join(own("a"), "a").join(own("b"), "b").where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+    most = allowed_edits(F.least(F.length("line_a"), F.length("line_b")), edits)
+    near = pairs.join(own("a"), "a").join(own("b"), "b").where(within_edits(F.col("line_a"), F.col("line_b"), most)).select("a", "b")
     near = written(near, "near_lines")
 
     first = lambda side: firsts.select(F.col("id").alias(side), F.col("first").alias(f"first_{side}"))

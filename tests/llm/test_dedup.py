@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -111,6 +112,22 @@ def test_near_lines_match_all_pairs(spark):
         assert found[2].equal_lines == [2] and found[3].equal_lines == [0]
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    texts, expected = [], []
+    for length in (30, 49, 50, 99, 100, 101, 149, 165, 203, 333, 407, 1010, 2449, 2499, 2500, 2530, 5200):
+        for inserted in (0, 1, 2):
+            for more in (0, 1):
+                pick = random.Random(len(texts))
+                line = changed = sentence(len(texts), length)[:length].strip().ljust(length, "x")
+                # The lines hold no "#", so each one is an edit.
+                for n, at in enumerate(sorted(pick.sample(range(length), max(1, length // 50) + more), reverse=True)):
+                    changed = changed[:at] + "#" + changed[at + (inserted == 0 or inserted == 1 and n % 2) :]
+                texts += [line, changed]
+                expected += [[], [] if more else [0]]
+    found = {r.doc_id: r.near_lines for r in duplicate_lines(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_lines_are_removed_and_odd_texts_pass(spark):
     docs = documents(spark, ["one\ntwo\none", *ODD])
     left = {r.doc_id: r.text for r in remove_lines(docs, duplicate_lines(docs)).collect()}
