@@ -9,6 +9,8 @@ are used up.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,20 +51,33 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
     )
 
 
-def _schedule(targets: DataFrame, words: int, sources: int, block: int) -> DataFrame:
-    """Slots ``(slot, number, place)``: which source each slot takes, and how many of its slots came before."""
-    # Some slots to spare make up for sources that fall behind by a block; a source stops at its target.
-    slots = words * 9 // (8 * block) + 64 * sources + 1
-    share = F.col("target") / F.sum("target").over(Window.partitionBy(F.lit(0)))
+def _schedule(targets: DataFrame, block: int) -> DataFrame:
+    """Slots ``(slot, number, place)``: which source each slot takes, and how many of its slots came before.
+
+    Every source gets just the slots that its target needs: a partly filled block takes a
+    whole slot, in each pass.
+    """
+    size, target = F.col("source_size"), F.round("target").cast("long")
+    passes = F.floor(target / size)
+    need = (passes * F.ceil(size / block) + F.ceil((target - passes * size) / block)).cast("long")
+    needs = targets.where(target > 0).select("number", need.alias("need"))
+    needed, sources = needs.agg(F.coalesce(F.sum("need"), F.lit(0)), F.count("*")).first()
+    # In n slots, a source's count is off its share by at most 3 + 3.6 ln(n), a bound for multiples
+    # of the golden ratio. With so many more drawn for each, none gets too few.
+    spare = 16 + 4 * math.ceil(math.log(needed + 200 * sources + 1))
+    slots = needed + spare * sources
     ends = F.sum("share").over(Window.partitionBy(F.lit(0)).orderBy("number"))
-    shares = targets.where("target > 0").withColumn("share", share).withColumn("high", ends).withColumn("low", F.col("high") - F.col("share"))
+    shares = needs.withColumn("share", (F.col("need") + spare) / F.lit(max(1, slots))).withColumn("high", ends).withColumn("low", F.col("high") - F.col("share"))
     cell = lambda at: F.least(F.floor(at * CELLS), F.lit(CELLS)).cast("int")
     cells = shares.select("number", "low", "high", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))).alias("cell"))
     point = ((F.col("id") + 1).cast("decimal(18,0)") * F.lit(GOLDEN).cast("decimal(18,18)") % 1).cast("double")
     drawn = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), point.alias("point")).withColumn("cell", cell(F.col("point")))
     # Sums of shares round, so a point on an edge could match two sources or none; the half-open test gives one.
-    chosen = drawn.join(cells, "cell").where("point >= low and point < high").select("slot", "number")
-    return running_total(chosen, "number", F.floor(F.col("slot") / 50_000), ["slot"], F.lit(1), "place")
+    chosen = written(drawn.join(cells, "cell").where("point >= low and point < high").select("slot", "number"), "slots")
+    placed = running_total(chosen, "number", F.floor(F.col("slot") / 50_000), ["slot"], F.lit(1), "place")
+    # Those that a source doesn't need are left out evenly, so that it lasts to the end of the mix.
+    counted = placed.join(chosen.groupBy("number").agg(F.count("*").alias("drawn")).join(needs, "number"), "number")
+    return counted.where("(place + 1) * need div drawn > place * need div drawn").select("slot", "number", F.expr("place * need div drawn").alias("place"))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = REPEATS, block: int = BLOCK_WORDS) -> DataFrame:
@@ -78,7 +93,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeat
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = written(documents.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit("mix"), "doc_id").alias("order")), "sizes")
     targets = written(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats), "targets")
-    rows, words, sources = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.count_distinct("source") + 1).first()
+    rows = sized.count()
 
     own = targets.withColumnRenamed("source", "_source")
     named = sized.join(own, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -90,7 +105,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeat
     offset = F.col("block") * block
     first = F.col("pass") * F.col("source_size") + offset
     slots = (
-        _schedule(targets, words, sources, block).join(targets, "number")
+        _schedule(targets, block).join(targets, "number")
         .withColumns({"block": F.pmod("place", blocks), "pass": F.floor(F.col("place") / blocks)})
         .where(F.col("pass") < repeats)
         .select("number", "block", "slot", F.least(F.lit(block), F.round("target").cast("long") - first).alias("words")).where("words > 0")

@@ -36,6 +36,15 @@ def test_mix_takes_each_target(spark):
     assert mix_sources(documents(spark, [])).count() == 0
 
 
+def test_tiny_sources_reach_their_targets_beside_a_large_one(spark):
+    sizes = {"a": 200_000, "b": 20, "c": 60, "d": 130, "e": 1}
+    rows = [(n, "word " * (size // parts), source) for source, size in sizes.items() for parts in [100 if size > 1000 else 1] for n in range(parts)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source, size in sizes.items():
+        own = [r for r in mixed if r.source == source]
+        assert sum(r.taken for r in own) == round(own[0].target) and (source == "a" or own[0].target == 3 * size)
+
+
 def test_shards_only_grow_into_the_new_one(spark):
     texts = ODD + [str(i) for i in range(500)]
     rows = assign_shards(documents(spark, texts), 40).collect()
