@@ -125,5 +125,5 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeat
 
 
 def copies_taken(taken: Column, size: Column) -> Column:
-    """Whole copies of a document in a mix that takes ``taken`` of its words."""
-    return F.when(size > 0, F.round(taken / size)).otherwise(0).cast("int")
+    """Whole copies of a document in a mix that takes ``taken`` of its words; one if it has no words."""
+    return F.when(size > 0, F.round(taken / size)).otherwise(1).cast("int")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventprep.llm import byte_bpe, warc
 from eventprep.llm.jobs import read_ranks
 from eventprep.llm.mixing import mix_sources, source_targets
@@ -45,6 +46,11 @@ def test_tiny_sources_reach_their_targets_beside_a_large_one(spark):
         assert sum(r.taken for r in own) == round(own[0].target) and (source == "a" or own[0].target == 3 * size)
 
 
+def test_mixing_stage_keeps_documents_without_words(spark):
+    docs = documents(spark, [None, "", " \n\t ", "some words"])
+    assert sorted(r.doc_id for r in corpus_pipeline.mix(spark, docs, "").collect() if r.doc_id < 3) == [0, 1, 2]
+
+
 def test_shards_only_grow_into_the_new_one(spark):
     texts = ODD + [str(i) for i in range(500)]
     rows = assign_shards(documents(spark, texts), 40).collect()
