@@ -11,11 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventprep.llm import byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, neighbours, quality, sharding, toxicity, warc
+from eventprep.llm import alignment, byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, neighbours, quality, sharding, token_counts, toxicity, warc
+from eventprep.llm.shared import written
+from eventprep.llm.vocabularies import Vocabulary
 from eventprep.workspace import new_run_dir
 
 SHARDS = 40
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
+#: Tokens that one training sequence holds.
+CONTEXT_TOKENS = 4096
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -94,3 +99,24 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks).select("doc_id", "ids"), ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def read_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
+    """A tokenizer file from ``folder`` or ``TOKENIZER_DIR``."""
+    return Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed one training sequence. Each run starts a cache of its own."""
+    counts = token_counts.count_tokens(_table(spark, tables_dir, "documents"), read_vocabulary(PIECE_FILE), new_run_dir(spark, "token-cache"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def align_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of two vocabularies meet in every document, and how well its links agree with the whole corpus."""
+    pair = read_vocabulary(RANK_FILE), read_vocabulary(PIECE_FILE)
+    tokens = written(alignment.tokenize_both(_table(spark, tables_dir, "documents"), *pair), "tokens")
+    strengths = alignment.link_strengths(tokens, alignment.pair_counts(tokens, *pair), *pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = alignment.align(tokens, *pair).select("row", "doc_id", "n_a", "n_b", "n_groups", digest)
+    return aligned.join(strengths, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
