@@ -24,7 +24,7 @@ from eventprep.llm.vocabularies import Vocabulary
 #: Id pairs whose counts every task holds. No more can have a share of all links above one in this many.
 FREQUENT_PAIRS = 1_000_000
 #: Tokens aligned at once; bounds the memory of the arrays made per token.
-SLICE_TOKENS = 1_000_000
+SLICE_TOKENS = 200_000
 #: An id pair as one number: the first side's id times this, plus the second's.
 PAIR_BASE = 1 << 31
 
@@ -110,21 +110,21 @@ def links(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(sizes)), sizes), np.arange(sizes.sum()) + np.repeat(first - before, sizes)
 
 
-class _Aligner:
-    """Widths of all tokens, and how batches of token lists are cut to slices."""
+def token_widths(*vocabularies: Vocabulary) -> list[np.ndarray]:
+    """Bytes that each id stands for, by vocabulary."""
+    return [np.array([len(t) for t in v.load().token_bytes]) for v in vocabularies]
 
-    def __init__(self, vocabularies: tuple[Vocabulary, Vocabulary]) -> None:
-        self.widths = [np.array([len(t) for t in v.load().token_bytes]) for v in vocabularies]
 
-    def slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Side, Side]]:
-        for batch in batches:
-            tokens = batch.column("a_ids").offsets.to_numpy()
-            first = 0
-            while first < batch.num_rows:
-                last = max(first + 1, int(np.searchsorted(tokens, tokens[first] + SLICE_TOKENS, "right")) - 1)
-                part = batch.slice(first, last - first)
-                yield part, *(Side.lay(part.column(c), w) for c, w in zip(("a_ids", "b_ids"), self.widths, strict=True))
-                first = last
+def _slices(batches: Iterator[pa.RecordBatch], widths: list[np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Side, Side]]:
+    """Batches of token lists cut to about ``SLICE_TOKENS`` each, with both sides laid out."""
+    for batch in batches:
+        tokens = batch.column("a_ids").offsets.to_numpy()
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(tokens, tokens[first] + SLICE_TOKENS, "right")) - 1)
+            part = batch.slice(first, last - first)
+            yield part, *(Side.lay(part.column(c), w) for c, w in zip(("a_ids", "b_ids"), widths, strict=True))
+            first = last
 
 
 def align(tokens: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
@@ -133,15 +133,14 @@ def align(tokens: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     ``groups`` lists them in order, as in ``5,6|9;7|3,4``: ids of ``a`` before the bar and of
     ``b`` after it. It is empty for a text without tokens.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast((a, b))
+    shared = tokens.sparkSession.sparkContext.broadcast(token_widths(a, b))
     names = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _Aligner(shared.value)
-        size = max(map(len, aligner.widths))
+        size = max(map(len, shared.value))
         # Every id in decimal, with each mark that can follow it.
         parts = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(size)], pa.large_string())
-        for batch, one, two in aligner.slices(batches):
+        for batch, one, two in _slices(batches, shared.value):
             group = np.concatenate(groups(one, two))
             side = np.repeat([0, 1], [len(one.ids), len(two.ids)])
             order = np.lexsort((side, group))
@@ -164,10 +163,10 @@ def align(tokens: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
 
 def pair_counts(tokens: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     """How many links hold each pair of ids: ``pair``, ``links``, and ``best`` where no pair with the same id of ``b`` has more."""
-    shared = tokens.sparkSession.sparkContext.broadcast((a, b))
+    shared = tokens.sparkSession.sparkContext.broadcast(token_widths(a, b))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, one, two in _Aligner(shared.value).slices(batches):
+        for _, one, two in _slices(batches, shared.value):
             left, right = links(one, two)
             found = np.unique(one.ids[left].astype(np.int64) * PAIR_BASE + two.ids[right], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["pair", "links"])
@@ -189,12 +188,12 @@ def link_strengths(tokens: DataFrame, counts: DataFrame, a: Vocabulary, b: Vocab
     total = counts.agg(F.sum("links")).first()[0] or 0
     frequent = counts.where(F.col("links") * FREQUENT_PAIRS > total).toArrow().sort_by("pair")
     known = [frequent[c].to_numpy() for c in ("pair", "links", "best")]
-    shared = spark.sparkContext.broadcast(((a, b), known))
+    shared = spark.sparkContext.broadcast((token_widths(a, b), known))
     names = ["row", "pair", "times", "n_links", "n_best", "count_sum"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies, (pairs, sizes, best) = shared.value
-        for batch, one, two in _Aligner(vocabularies).slices(batches):
+        widths, (pairs, sizes, best) = shared.value
+        for batch, one, two in _slices(batches, widths):
             left, right = links(one, two)
             keys = one.ids[left].astype(np.int64) * PAIR_BASE + two.ids[right]
             stops = np.searchsorted(left, one.offsets)
