@@ -24,7 +24,9 @@ from eventprep.llm.vocabularies import Vocabulary
 #: Id pairs whose counts every task holds. No more can have a share of all links above one in this many.
 FREQUENT_PAIRS = 1_000_000
 #: Tokens aligned at once; bounds the memory of the arrays made per token.
-SLICE_TOKENS = 200_000
+SLICE_TOKENS = 50_000
+#: Bytes of text encoded at once, for the same reason.
+SLICE_BYTES = 500_000
 #: An id pair as one number: the first side's id times this, plus the second's.
 PAIR_BASE = 1 << 31
 
@@ -61,7 +63,7 @@ def tokenize_both(documents: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFra
         sides = [v.load() for v in shared.value]
         tokens = [pa.array(s.token_bytes, pa.large_binary()) for s in sides]
         for batch in batches:
-            for first, last, _, _ in text_slices(batch.column("text")):
+            for first, last, _, _ in text_slices(batch.column("text"), SLICE_BYTES):
                 texts = [t or "" for t in batch.column("text").slice(first, last - first).to_pylist()]
                 found = [sides[0].encode([" " + t if t else t for t in texts]), sides[1].encode(texts)]
                 spelt = [_Joined(t, *_flat(ids)) for t, ids in zip(tokens, found, strict=True)]
