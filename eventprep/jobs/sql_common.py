@@ -86,40 +86,54 @@ def field_sql(i: int, value: str = "value") -> str:
 
 def _message_fields(table: str, names: list[str]) -> str:
     parts = ", ".join(f"p[{i + 1}] AS {n}" for i, n in enumerate(names))
-    return f"SELECT msg_offset, publish_ts, {parts} FROM (SELECT msg_offset, publish_ts, string_split(decode(value), ',') AS p FROM {table}) m"
+    place = "msg_offset, publish_ts, topic_partition"
+    return f"SELECT {place}, {parts} FROM (SELECT {place}, string_split(decode(value), ',') AS p FROM {table}) m"
 
 
-# Click records unpacked by position, trimmed, upper-cased and with the click time read.
-CLICK_MESSAGES_NORMALISED = f"""
-SELECT msg_offset, publish_ts, {norm('id')} AS id, {ts_sql(norm('event_timestamp'))} AS event_timestamp,
+def click_records(table: str) -> str:
+    """Click records unpacked by position, trimmed, upper-cased and with the click time read."""
+    return f"""
+SELECT msg_offset, publish_ts, topic_partition, {norm('id')} AS id, {ts_sql(norm('event_timestamp'))} AS event_timestamp,
        {norm('device_type')} AS device_type, {norm('session_id')} AS session_id,
        {norm('visitor_id')} AS visitor_id, {norm('item_id')} AS item_id,
        {norm('redirection_source')} AS redirection_source
-FROM ({_message_fields('click_messages', CLICK_COLUMNS.split(', '))}) f"""
+FROM ({_message_fields(table, CLICK_COLUMNS.split(', '))}) f"""
 
-# Item records unpacked by position, trimmed, upper-cased and with the price read.
-ITEM_MESSAGES_NORMALISED = f"""
-SELECT msg_offset, publish_ts, {norm('item_id')} AS item_id, {price_sql(norm('item_price'))} AS item_price,
+
+def item_records(table: str) -> str:
+    """Item records unpacked by position, trimmed, upper-cased and with the price read."""
+    return f"""
+SELECT msg_offset, publish_ts, topic_partition, {norm('item_id')} AS item_id, {price_sql(norm('item_price'))} AS item_price,
        {norm('product_type')} AS product_type, {norm('department_name')} AS department_name
-FROM ({_message_fields('item_messages', ['item_id', 'item_price', 'product_type', 'department_name'])}) f"""
+FROM ({_message_fields(table, ['item_id', 'item_price', 'product_type', 'department_name'])}) f"""
+
 
-# Cleansed click stream: valid keys, the first published record per key.
-CLEAN_CLICK_STREAM = f"""
+def first_clicks(table: str) -> str:
+    """Cleansed clicks of a topic: valid keys, the first published record per key."""
+    return f"""
 SELECT id, event_timestamp, lower(device_type) AS device_type, session_id, visitor_id, item_id,
        lower(redirection_source) AS redirection_source
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY session_id, item_id ORDER BY publish_ts, msg_offset) AS rn
-  FROM ({CLICK_MESSAGES_NORMALISED}) n
+  SELECT *, row_number() OVER (PARTITION BY session_id, item_id ORDER BY publish_ts, msg_offset, topic_partition) AS rn
+  FROM ({click_records(table)}) n
   WHERE NOT {bad_key_sql('session_id', 'item_id')}
 ) r
 WHERE rn = 1"""
 
-# Cleansed item stream: valid ids, the first published record per id.
-CLEAN_ITEM_STREAM = f"""
+
+def first_items(table: str) -> str:
+    """Cleansed items of a topic: valid ids, the first published record per id."""
+    return f"""
 SELECT item_id, item_price, product_type, lower(department_name) AS department_name
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY publish_ts, msg_offset) AS rn
-  FROM ({ITEM_MESSAGES_NORMALISED}) n
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY publish_ts, msg_offset, topic_partition) AS rn
+  FROM ({item_records(table)}) n
   WHERE NOT {bad_key_sql('item_id')}
 ) r
 WHERE rn = 1"""
+
+
+CLICK_MESSAGES_NORMALISED = click_records("click_messages")
+ITEM_MESSAGES_NORMALISED = item_records("item_messages")
+CLEAN_CLICK_STREAM = first_clicks("click_messages")
+CLEAN_ITEM_STREAM = first_items("item_messages")

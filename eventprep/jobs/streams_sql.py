@@ -14,6 +14,8 @@ from eventprep.jobs.sql_common import (
     ITEM_MESSAGES_NORMALISED,
     bad_key_sql,
     field_sql,
+    first_clicks,
+    item_records,
 )
 
 TOPIC_SUBSCRIBE_SQL = """
@@ -67,3 +69,20 @@ SELECT date_trunc('hour', event_timestamp) AS window_start, count(*) AS clicks
 FROM ({CLEAN_CLICK_STREAM}) c
 WHERE event_timestamp IS NOT NULL
 GROUP BY 1"""
+
+# The last record of each item and publish time that has a readable price.
+_PRICES = f"""
+SELECT item_id, item_price, publish_ts FROM ({item_records('item_update_messages')}) n
+WHERE NOT {bad_key_sql('item_id')} AND item_price IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY item_id, publish_ts ORDER BY msg_offset DESC, topic_partition DESC) = 1"""
+
+STREAM_PRICE_HISTORY_SQL = f"""
+SELECT item_id, publish_ts AS valid_from, lead(publish_ts) OVER (PARTITION BY item_id ORDER BY publish_ts) AS valid_to, item_price
+FROM (SELECT *, lag(item_price) OVER (PARTITION BY item_id ORDER BY publish_ts) AS before FROM ({_PRICES}) p) c
+WHERE before IS DISTINCT FROM item_price"""
+
+STREAM_PRICE_AT_CLICK_SQL = f"""
+SELECT session_id, c.item_id, id, visitor_id, event_timestamp,
+       (SELECT max_by(item_price, publish_ts) FROM ({_PRICES}) p
+        WHERE p.item_id = c.item_id AND p.publish_ts <= c.event_timestamp) AS price_at_click
+FROM ({first_clicks('partitioned_click_messages')}) c"""

@@ -15,6 +15,7 @@ ITEM_FEED = "item_feed"
 CLICK_MESSAGES = "click_messages"
 ITEM_MESSAGES = "item_messages"
 PARTITIONED_CLICK_MESSAGES = "partitioned_click_messages"
+ITEM_UPDATE_MESSAGES = "item_update_messages"
 STAGED_CLICKS = "staged_clicks"
 PROD_CLICKS = "prod_clicks"
 

@@ -96,6 +96,21 @@ def write_batch_partition(
         writer.mode("append").save(path)
 
 
+def start_batches(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    available_now: bool = True,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Hand each micro-batch and its id to ``handle``, which must take a replayed one without harm."""
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    with query_settings(stream.sparkSession, state_partitions):
+        return _trigger(writer, available_now, interval).start()
+
+
 def start_batch_partitions(
     stream: DataFrame,
     path: str,
@@ -111,9 +126,7 @@ def start_batch_partitions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(transform(batch) if transform else batch, batch_id, path, fmt, replace)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    with query_settings(stream.sparkSession, state_partitions):
-        return _trigger(writer, available_now, interval).start()
+    return start_batches(stream, handle, checkpoint, output_mode, available_now, interval, state_partitions)
 
 
 def start_jdbc_batches(
@@ -143,9 +156,7 @@ def start_jdbc_batches(
         else:
             table.replace(spark, batch)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    with query_settings(spark, state_partitions):
-        return _trigger(writer, available_now, interval).start()
+    return start_batches(stream, handle, checkpoint, output_mode, available_now, interval, state_partitions)
 
 
 def drain(*queries: StreamingQuery) -> None:

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("click_log", "item_feed", "click_messages", "item_messages", "staged_clicks", "prod_clicks", "partitioned_click_messages")
+TABLES = ("click_log", "item_feed", "click_messages", "item_messages", "staged_clicks", "prod_clicks", "partitioned_click_messages", "item_update_messages")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

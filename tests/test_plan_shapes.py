@@ -6,10 +6,11 @@ import pytest
 
 from eventprep.jobs import checks, cleansing, joins, messages, reports
 from eventprep.jobs.tables import CLICK_MESSAGES, TableFolder
+from eventprep.operators import quality
 from eventprep.plans.cleanse import cleanse
 from eventprep.plans.enrich import enrich
 from eventprep.sources.topics import read_stream
-from eventprep.spec import CLICKS, ITEMS
+from eventprep.spec import CLICKS, ITEMS, STAGING
 from eventprep.streaming.cleanse import cleanse_stream
 from eventprep.streaming.first_arrival import first_arrival
 
@@ -75,7 +76,7 @@ def test_per_key_selection_combines_map_side(spark, sf001):
     assert "Final" in plan[after_shuffle:before_shuffle]
     assert "Partial" in plan[before_shuffle:]
     assert after_shuffle < plan.index("Exchange") < before_shuffle
-    plan = physical(checks.check_unique_keys(spark, sf001))
+    plan = physical(quality.check_unique_keys(TableFolder(sf001).staged_clicks(spark), STAGING.key_columns))
     assert "partial_count" in plan
 
 

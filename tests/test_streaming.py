@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from eventprep.jobs.streams_sql import STREAM_DEDUP_SQL, STREAM_ENRICH_CLICKS_SQL
 from eventprep.sources.topics import FolderTopic, read_stream
 from eventprep.spec import MESSAGE_SCHEMA, STAGING_COLUMNS
-from eventprep.streaming.first_arrival import dedup_within_watermark, first_arrival, read_first_arrivals
+from eventprep.streaming import feeds
+from eventprep.streaming.first_arrival import first_arrival, read_first_arrivals
 from eventprep.streaming.pipeline import StreamFolders, cleansed_table, run_stream_staging, start_cleansing
 from eventprep.streaming.sinks import drain, read_batch_partitions, start_batch_partitions, start_files
 from eventprep.spec import CLICKS
@@ -104,10 +105,8 @@ def test_stream_dedup_over_several_batches(spark, sf001, split_topics, scratch):
     assert bag_mismatch(spark_rows(got), duck_rows(duck(sf001), STREAM_DEDUP_SQL)[1]) is None
 
 
-def test_watermarked_dedup_keeps_every_value_and_only_distant_repeats(spark, sf001, split_topics, scratch):
-    stream = read_stream(spark, split_topics["click_messages"]).select("msg_offset", "publish_ts", "value")
-    drain(start_files(dedup_within_watermark(stream, ["value"], "publish_ts", "30 minutes"), f"{scratch}/o", f"{scratch}/c"))
-    got = spark.read.parquet(f"{scratch}/o")
+def test_recent_dedup_keeps_every_value_and_only_distant_repeats(spark, sf001, split_topics, scratch):
+    got = feeds.recent_values(spark, split_topics["click_messages"], scratch)
     src = spark.read.parquet(f"{sf001}/click_messages.parquet")
     assert src.select("value").distinct().count() == got.select("value").distinct().count()
     # Consecutive kept copies of one value lie more than 30 minutes apart.
@@ -309,10 +308,7 @@ def test_state_partitions_are_chosen_per_query_and_kept_in_the_checkpoint(spark,
 
 
 def test_hourly_counts_take_late_clicks_and_survive_a_restart(spark, scratch):
-    from eventprep.streaming.pipeline import cleansed_stream, with_batch_id
-
     topic = FolderTopic(f"{scratch}/clicks", max_files_per_trigger=1)
-    folders = StreamFolders(f"{scratch}/load")
     # Made-up click records in the plain message form.
     publish_file(spark, topic.path, "c", [
         (1, 60, "1,03/01/2026 1:05,Web,K1,V1,P1,Direct"),
@@ -320,18 +316,7 @@ def test_hourly_counts_take_late_clicks_and_survive_a_restart(spark, scratch):
     ])
 
     def run():
-        quarantine, clean, schema = start_cleansing(spark, topic, CLICKS, folders)
-        drain(quarantine, clean)
-        counts = (
-            cleansed_stream(spark, folders, CLICKS, schema)
-            .where(F.col("event_timestamp").isNotNull())
-            .groupBy(F.window("event_timestamp", "1 hour").start.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("clicks"))
-        )
-        drain(start_batch_partitions(counts, f"{scratch}/hourly", f"{scratch}/ck-hourly", output_mode="update"))
-        updates = spark.read.schema(with_batch_id(counts.schema)).parquet(f"{scratch}/hourly")
-        latest = updates.groupBy("window_start").agg(F.max_by("clicks", "batch_id").alias("clicks"))
-        return {r.window_start.hour: r.clicks for r in latest.collect()}
+        return {r.window_start.hour: r.clicks for r in feeds.hourly_clicks(spark, topic, f"{scratch}/hourly").collect()}
 
     assert run() == {1: 2}
     # A late click for hour 1, a republished copy of an earlier record, and a click for hour 2.
