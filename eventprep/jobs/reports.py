@@ -36,3 +36,8 @@ def distinct_visitors_per_item_approx(spark: SparkSession, tables_dir: str) -> D
 def price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of clicked prices per department."""
     return reports.price_quantiles_approx(TableFolder(tables_dir).prod_clicks(spark))
+
+
+def also_clicked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five items most often clicked in the same sessions, for each item."""
+    return reports.also_clicked(TableFolder(tables_dir).prod_clicks(spark))

@@ -27,3 +27,13 @@ SELECT session_id, count(*) AS clicks, count(DISTINCT item_id) AS items,
        max(event_timestamp) AS last_click, sum(item_price) AS clicked_value
 FROM prod_clicks
 GROUP BY session_id"""
+
+ALSO_CLICKED_ITEMS_SQL = """
+WITH seen AS (SELECT DISTINCT session_id, item_id FROM prod_clicks),
+pairs AS (
+  SELECT a.item_id, b.item_id AS also_item_id, count(*) AS sessions
+  FROM seen a JOIN seen b ON a.session_id = b.session_id AND a.item_id <> b.item_id
+  GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY sessions DESC, also_item_id) AS INT) AS rank, also_item_id, sessions
+FROM pairs
+QUALIFY rank <= 5"""

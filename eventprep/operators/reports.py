@@ -31,6 +31,22 @@ def top_items(prod: DataFrame, n: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "item_id", "clicks")
 
 
+def also_clicked(prod: DataFrame, n: int = 5) -> DataFrame:
+    """For each item the ``n`` others clicked in the most sessions with it, ties by id: ``item_id, rank, also_item_id, sessions``.
+
+    Each pair is counted once and then read both ways.  A session with very many items
+    makes many pairs, but both sides of the join come straight from a shuffle, so
+    adaptive execution splits such a session over tasks.
+    """
+    seen = prod.select("session_id", "item_id").where(F.col("session_id").isNotNull() & F.col("item_id").isNotNull()).distinct()
+    other = seen.select("session_id", F.col("item_id").alias("also_item_id"))
+    pairs = seen.join(other, "session_id").where(F.col("item_id") < F.col("also_item_id"))
+    counts = pairs.groupBy("item_id", "also_item_id").agg(F.count(F.lit(1)).alias("sessions"))
+    both = counts.union(counts.select("also_item_id", "item_id", "sessions"))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("sessions"), "also_item_id"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= n).select("item_id", "rank", "also_item_id", "sessions")
+
+
 def device_source_mix(prod: DataFrame) -> DataFrame:
     """Clicks and share of all clicks per (device_type, redirection_source)."""
     total = prod.select(F.count(F.lit(1))).scalar()

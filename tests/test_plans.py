@@ -1,6 +1,7 @@
 """Cleansing chain, gate and promotion, snapshot tables and JDBC tables."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -297,3 +298,91 @@ def test_mysql_swaps_tables_in_one_statement(spark, monkeypatch):
     assert len(swap) == 1 and swap[0].startswith("RENAME TABLE shop.staging TO ") and swap[0].endswith(" TO shop.staging")
     assert drop[0].startswith("DROP TABLE SHOP.STAGING_LOAD_") and drop[0].endswith("_OLD")
     assert _Recorded("jdbc:postgresql://none/x", "shop.staging", {})._rename_sql("shop.side", "shop.staging").endswith("RENAME TO staging")
+
+
+def test_parts_of_a_table_are_replaced_without_touching_the_others(spark, scratch):
+    import glob
+
+    table = SnapshotTable(f"{scratch}/t", spark.createDataFrame([], "day string, n int").schema)
+    rows = lambda pairs: spark.createDataFrame(pairs, table.schema)
+    content = lambda: sorted(((r.day, r.n) for r in table.read(spark).collect()), key=repr)
+    with pytest.raises(PublishError):
+        table.replace_parts(spark, rows([("a", 1)]), F.col("day"), ["a"])
+    table.replace_parts(spark, rows([("a", 1), ("b", 2), ("c", 3), (None, 4)]), F.col("day"))
+    assert sorted(table.parts(spark)) == ["a", "b", "c", "none"]
+    files = set(glob.glob(f"{scratch}/t/snapshot-*/part=*/*.parquet"))
+    # Part b gets other rows, part c goes, part d is new.
+    table.replace_parts(spark, rows([("b", 5), ("d", 6)]), F.col("day"), ["b", "c"])
+    assert sorted(table.parts(spark)) == ["a", "b", "d", "none"]
+    assert content() == sorted([(None, 4), ("a", 1), ("b", 5), ("d", 6)], key=repr)
+    assert len(set(glob.glob(f"{scratch}/t/snapshot-*/part=*/*.parquet")) - files) == 2
+    with pytest.raises(PublishError, match="were to stay"):
+        table.replace_parts(spark, rows([("a", 9)]), F.col("day"), ["b"])
+    # Removing the first version deletes its parts b and c only; a and the rows without a day are still listed.
+    assert table.retain(spark, 1) == [1]
+    left = {f.split("part=")[1].split("/")[0] for f in files if os.path.exists(f)}
+    assert left == {"a", "none"} and len(table.read(spark).collect()) == 4
+
+
+def test_only_own_old_versions_are_removed(spark, scratch):
+    import glob
+
+    other, table = SnapshotTable(f"{scratch}/t"), SnapshotTable(f"{scratch}/t")
+    other.replace(spark, spark.range(1))
+    for n in (2, 3, 4):
+        table.replace(spark, spark.range(n))
+    reader = table.read(spark)
+    assert table.retain(spark, 2) == [2] and table.retain(spark, 2) == []
+    assert table.versions(spark) == [1, 3, 4] and len(glob.glob(f"{scratch}/t/snapshot-*")) == 3
+    assert reader.count() == 4 and table.read_version(spark, 3).count() == 3
+    with pytest.raises(MissingInputError):
+        table.read_version(spark, 2)
+    table.replace(spark, spark.range(5))
+    assert table.version(spark) == 5 and table.read(spark).count() == 5
+
+
+def test_reloading_days_twice_changes_nothing_more(spark, scratch):
+    from eventprep.plans.reload import reload_days, write_by_day
+    from eventprep.spec import CLICKS, ITEMS
+
+    day = lambda d, h=9: dt.datetime(2026, 3, d, h, tzinfo=UTC)
+    old = [("P1", str(n), at, "web", s, "V", "x", 1.0, "T", "d") for n, (s, at) in enumerate([("A", day(9)), ("B", day(10)), ("C", day(11)), ("D", None), ("E", day(20))])]
+    production = SnapshotTable(f"{scratch}/prod", STAGING_SCHEMA)
+    write_by_day(spark, production, spark.createDataFrame(old, STAGING_SCHEMA))
+    # Made-up raw clicks: B moves to another day of the range, E moves into it, F has no visitor.
+    raw = [("7", "03/11/2026 1:00", "WEB", "B", "V", "P1", "x"), ("8", "03/10/2026 1:00", "web", "E", "V", "P1", "x"),
+           ("9", "03/10/2026 1:00", "web", "F", None, "P1", "x"), ("10", "03/12/2026 1:00", "web", "G", "V", "P1", "x")]
+    clicks = spark.createDataFrame(raw, CLICKS.raw_schema)
+    items = spark.createDataFrame([("P1", "2", "T", "D")], ITEMS.raw_schema)
+    for _ in range(2):
+        touched = reload_days(spark, clicks, items, production, dt.date(2026, 3, 10), dt.date(2026, 3, 11))
+        assert sorted((r.session_id, r.id) for r in production.read(spark).collect()) == [("A", "0"), ("B", "7"), ("D", "3"), ("E", "8")]
+        assert "2026-03-09" not in touched and "none" not in touched
+
+
+def test_csv_files_with_different_column_orders_are_read_together(spark, scratch):
+    from eventprep.sources.files import load_deliveries
+
+    schema = spark.createDataFrame([], "a string, b string").schema
+    os.makedirs(f"{scratch}/csv dir")
+    # Made-up deliveries: quotes, commas, line breaks and outer spaces inside values.
+    texts = {"1.csv": 'a,b\n" x, ""y"" ",\n"two\nlines", z \n', "2.csv": '﻿note,b,a\nn,"",last\n', "3.csv": "b,a\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/csv dir/{name}", "w", newline="", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = load_deliveries(spark, f"{scratch}/csv dir", schema).collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted([(' x, "y" ', None), ("two\nlines", " z "), ("last", None)], key=repr)
+    with open(f"{scratch}/csv dir/4.csv", "w") as fh:
+        fh.write("a,c\n1,2\n")
+    with pytest.raises(MissingInputError, match="4.csv lacks"):
+        load_deliveries(spark, f"{scratch}/csv dir", schema)
+    with pytest.raises(MissingInputError):
+        load_deliveries(spark, f"{scratch}/nowhere", schema)
+
+
+def test_also_clicked_items_count_sessions_once(spark):
+    from eventprep.operators.reports import also_clicked
+
+    clicks = [("s1", i) for i in "abcb"] + [("s2", i) for i in "ab"] + [("s3", "z"), ("s4", None), (None, "a")]
+    rows = also_clicked(spark.createDataFrame(clicks, "session_id string, item_id string"), 1).collect()
+    assert sorted(map(tuple, rows)) == [("a", 1, "b", 2), ("b", 1, "a", 2), ("c", 1, "a", 1)]
