@@ -16,6 +16,7 @@ import base64
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -27,6 +28,8 @@ from eventprep.llm.hashed_text import hash_slices, text_slices
 
 #: Pieces whose token ids each task remembers; the cache starts anew when it is full.
 CACHED_PIECES = 200_000
+#: Pieces with more bytes are merged one by one, in time that hardly grows faster than they do.
+LONG_PIECE = 256
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Code points with the Unicode property White_Space.
@@ -137,6 +140,7 @@ class BytePairs:
         ]
         self.pairs, self.joined = np.array(sorted(joins) + [(np.iinfo(np.int64).max, self.never)], np.int64).T.copy()
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.joins: dict[int, int] | None = None
         self.cache: dict[bytes, tuple[int, ...]] = {}
 
     def _costs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -179,6 +183,29 @@ class BytePairs:
                 costs[left] = np.where(same, self._costs(tokens[left], tokens[right]), self.never)
         return done
 
+    def merge_long(self, piece: bytes) -> tuple[int, ...]:
+        """Ids of one piece. Pairs wait in a heap by rank and place, and tokens are linked to their neighbours."""
+        tokens, size = self.bytes[np.frombuffer(piece, np.uint8)].tolist(), len(piece)
+        if self.joins is None:
+            self.joins = dict(zip(self.pairs[:-1].tolist(), self.joined[:-1].tolist(), strict=True))
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        cost = lambda i: self.joins.get(tokens[i] * self.never + tokens[after[i]]) if after[i] < size else None
+        heap = [(c, i) for i in range(size - 1) if (c := cost(i)) is not None]
+        heapify(heap)
+        while heap:
+            joined, i = heappop(heap)
+            # Entries whose tokens have changed since are stale.
+            if tokens[i] is None or cost(i) != joined:
+                continue
+            gone = after[i]
+            tokens[i], tokens[gone], after[i] = joined, None, after[gone]
+            if after[i] < size:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and (c := cost(left)) is not None:
+                    heappush(heap, (c, left))
+        return tuple(t for t in tokens if t is not None)
+
     def encode(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
         """Ids of each piece, from the cache where it has been seen before."""
         if len(self.cache) > CACHED_PIECES:
@@ -186,7 +213,10 @@ class BytePairs:
         unseen = set(pieces).difference(self.cache)
         whole = {p: (self.ranks[p],) for p in unseen if p in self.ranks}
         self.cache.update(whole)
-        unseen = list(unseen.difference(whole))
+        unseen = unseen.difference(whole)
+        long = {p: self.merge_long(p) for p in unseen if len(p) > LONG_PIECE}
+        self.cache.update(long)
+        unseen = list(unseen.difference(long))
         self.cache.update(zip(unseen, self.merge(unseen), strict=True))
         return [self.cache[p] for p in pieces]
 

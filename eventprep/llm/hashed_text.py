@@ -16,7 +16,6 @@ import pyarrow as pa
 #: Bytes of text handled at once; bounds the memory of the arrays made per byte.
 SLICE_BYTES = 2_000_000
 
-_BASE = 0x9E3779B97F4A7C15 | 1
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -30,26 +29,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-class _Powers:
-    """Powers of the base and of its inverse modulo 2**64, made longer when a text needs it."""
-
-    up = _powers(_BASE, 1 << 16)
-    down = _powers(pow(_BASE, -1, 1 << 64), 1 << 16)
-
-    @classmethod
-    def reach(cls, n: int) -> None:
-        if len(cls.up) < n:
-            size = 1 << (n - 1).bit_length()
-            cls.up, cls.down = _powers(int(cls.up[1]), size), _powers(int(cls.down[1]), size)
+#: Masks that keep the first bytes of eight.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -85,12 +66,21 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``data[start:end]``."""
-    # sum(byte * base^position), moved back to position 0 by the inverse power
-    _Powers.reach(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _Powers.up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _Powers.down[starts])
+    """A 64-bit hash of each ``data[start:end]``.
+
+    Every eight bytes are scrambled together with their number in the slice before they are
+    added up, so no regular pattern of letters makes different slices agree.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = ends - starts
+    chunks = np.maximum((lengths + 7) // 8, 1)
+    before = np.cumsum(chunks) - chunks
+    number = np.arange(before[-1] + chunks[-1]) - np.repeat(before, chunks)
+    windows = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    values = windows[np.repeat(starts, chunks) + 8 * number] & _FIRST_BYTES[np.minimum(np.repeat(lengths, chunks) - 8 * number, 8)]
+    scrambled = mix(values ^ mix((number + 1).astype(np.uint64)))
+    return mix(np.add.reduceat(scrambled, before) + lengths.astype(np.uint64))
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:

@@ -3,7 +3,7 @@
 Documents are sets of word shingles. A tree starts with all sets at its root.
 At every node a few coordinates of the sets' MinHash signatures are chosen, and
 the sets branch by the minwise tokens that they hold there, so similar sets are
-likely to follow a common path. Nodes that have become small are compared
+likely to follow a common path. Nodes with few open pairs left are compared
 exhaustively. Independent trees bring the chance to miss a pair near zero, and
 each link is confirmed on the full sets.
 
@@ -18,6 +18,8 @@ thousands of links, not a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ SIMILARITY_PERCENT = 75
 #: Coordinates of a signature.
 COORDINATES = 64
 TREES = 12
-#: A node with more sets branches again, down to the deepest level.
+#: A node with more sets outside its leader's group branches again, down to the deepest level.
 SMALL_NODE = 256
 LEVELS = 3
 #: Sets on either side of one exhaustive comparison.
@@ -125,34 +127,6 @@ def _roots() -> list[tuple[int, int]]:
     return [(tree, k % COORDINATES) for tree in range(TREES) for k in range(5 * tree, 5 * tree + (2 if tree % 3 == 0 else 1))]
 
 
-def _leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes ``(node, size, leader)`` that are compared, and their members ``(node, id)``."""
-    token = lambda k: F.get("signature", k)
-    first = [F.xxhash64(F.lit(tree), F.lit(k), token(F.lit(k))) for tree, k in _roots()]
-    members = sets.select(F.explode(F.array(*first)).alias("node"), "id")
-    nodes, inside = [], []
-    for level in range(1, LEVELS + 1):
-        # The leader is the id nearest to the node's own number, another one in each tree.
-        own = F.col("node").bitwiseAND(F.lit(2**62 - 1))
-        found = written(
-            members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.col("id").bitwiseXOR(own)).alias("near")).where("size > 1")
-            .select("node", "size", F.col("near").bitwiseXOR(own).alias("leader")),
-            "nodes",
-        )
-        small = F.lit(True) if level == LEVELS else F.col("size") <= SMALL_NODE
-        kept = written(members.join(found, "node"), "members")
-        nodes.append(found.where(small))
-        inside.append(kept.where(small).select("node", "id"))
-        if level < LEVELS:
-            # One coordinate more, and a second one in every third node.
-            tries = F.when(F.pmod(F.xxhash64("node"), F.lit(3)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-            branch = kept.where(~small).select("node", "id", F.explode(tries).alias("try")).join(sets, "id")
-            at = F.pmod(F.xxhash64("node", "try"), F.lit(COORDINATES)).cast("int")
-            members = branch.select(F.xxhash64("node", "try", token(at)).alias("node"), "id")
-    union = lambda frames: frames[0] if len(frames) == 1 else frames[0].union(union(frames[1:]))
-    return union(nodes), union(inside)
-
-
 def _estimated(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Drop pairs ``(a, b)`` whose signatures differ too much."""
     own = lambda side: sets.select(F.col("id").alias(side), F.col("signature").alias(f"signature_{side}"))
@@ -209,8 +183,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _outside_leaders(nodes: DataFrame, members: DataFrame, groups: DataFrame, sets: DataFrame, samples: DataFrame) -> DataFrame:
     """Similar pairs in each node between a member outside its leader's group and a member of another group."""
-    named = lambda df, key, out: df.join(groups.select(F.col("id").alias("_id"), F.col("component").alias("_c")), F.col(key) == F.col("_id"), "left").withColumn(out, F.coalesce("_c", key)).drop("_id", "_c")
-    inside = named(members, "id", "component").join(named(nodes, "leader", "lead"), "node").withColumn("rest", F.col("component") != F.col("lead"))
+    inside = _named(members, "id", groups, "component").join(_named(nodes, "leader", groups, "lead"), "node").withColumn("rest", F.col("component") != F.col("lead"))
     inside = written(inside, "inside")
     rests = inside.where("rest").groupBy("node").agg(F.count("*").alias("rests"))
     parts = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
@@ -241,6 +214,72 @@ def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def _named(df: DataFrame, key: str, groups: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the group of the set in ``key``, which is its own id where no link reaches it."""
+    groups = groups.select(F.col("id").alias("_id"), F.col("component").alias("_c"))
+    return df.join(groups, F.col(key) == F.col("_id"), "left").withColumn(out, F.coalesce("_c", key)).drop("_id", "_c")
+
+
+def _united(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, frames)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What descending the trees has found."""
+
+    nodes: DataFrame  # (node, size, leader) whose members are still to be compared
+    members: DataFrame  # (node, id)
+    tested: DataFrame  # pairs (a, b) of a member and a leader whose full sets were compared
+    links: DataFrame  # those that are similar
+    groups: DataFrame  # (id, component) by these links
+
+
+def _descend(sets: DataFrame, texts: DataFrame) -> _Search:
+    """Branch the sets into nodes, and link each node's members to its leader.
+
+    A node branches again only while many of its members are outside the leader's group: members
+    inside it are connected already, so a large group of near copies stays where it is.
+    """
+    token = lambda k: F.get("signature", k)
+    first = [F.xxhash64(F.lit(tree), F.lit(k), token(F.lit(k))) for tree, k in _roots()]
+    members = sets.select(F.explode(F.array(*first)).alias("node"), "id")
+    nodes, inside, tested, links = [], [], [], []
+    for level in range(1, LEVELS + 1):
+        # The leader is the id nearest to the node's own number, another one in each tree.
+        own = F.col("node").bitwiseAND(F.lit(2**62 - 1))
+        found = written(
+            members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.col("id").bitwiseXOR(own)).alias("near")).where("size > 1")
+            .select("node", "size", F.col("near").bitwiseXOR(own).alias("leader")),
+            "nodes",
+        )
+        kept = written(members.join(found, "node"), "members")
+        pairs = kept.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        for earlier in tested:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        tested.append(written(_estimated(pairs, sets), "pairs"))
+        links.append(written(_confirmed(tested[-1], texts), "links"))
+        groups = connected_components(_united(links))
+        large = kept.where(F.col("size") > SMALL_NODE)
+        if level == LEVELS or large.isEmpty():
+            nodes.append(found)
+            inside.append(kept.select("node", "id"))
+            break
+        led = _named(found.where(F.col("size") > SMALL_NODE), "leader", groups, "lead").select("node", "lead")
+        outside = _named(large, "id", groups, "component").join(led, "node").where("component <> lead").groupBy("node").count()
+        open_ = written(outside.where(F.col("count") > SMALL_NODE).select("node"), "open")
+        nodes.append(found.join(open_, "node", "left_anti"))
+        inside.append(kept.join(open_, "node", "left_anti").select("node", "id"))
+        if open_.isEmpty():
+            break
+        # One coordinate more, and a second one in every third node.
+        tries = F.when(F.pmod(F.xxhash64("node"), F.lit(3)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        branch = kept.join(open_, "node", "left_semi").select("node", "id", F.explode(tries).alias("try")).join(sets, "id")
+        at = F.pmod(F.xxhash64("node", "try"), F.lit(COORDINATES)).cast("int")
+        members = branch.select(F.xxhash64("node", "try", token(at)).alias("node"), "id")
+    return _Search(_united(nodes), _united(inside), _united(tested), _united(links), groups)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents whose sets of five-word shingles are at least 0.75 similar.
 
@@ -262,15 +301,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = F.col("doc_id") == F.col("id")
     sets = written(described.join(same, ["set_a", "set_b"]).where(first).select("id", "signature").dropDuplicates(["id"]), "distinct_sets")
 
-    nodes, members = _leaves(sets)
-    leading = members.join(nodes, "node").where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-    leading = written(_estimated(leading.distinct(), sets), "pairs")
-    links = written(_confirmed(leading, texts), "links")
+    search = _descend(sets, texts)
     # Pairs that were refused above meet again here; their full sets need no second look.
     samples = described.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "sample")
-    others = _outside_leaders(nodes, members, connected_components(links), sets, samples).join(leading, ["a", "b"], "left_anti")
+    others = _outside_leaders(search.nodes, search.members, search.groups, sets, samples).join(search.tested, ["a", "b"], "left_anti")
     more = _confirmed(written(others, "pairs"), texts)
-    groups = connected_components(links.union(more))
+    groups = connected_components(search.links.union(more))
 
     reached = same.join(groups.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
     reached = reached.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
