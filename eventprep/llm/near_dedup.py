@@ -246,13 +246,9 @@ def _descend(sets: DataFrame, texts: DataFrame) -> _Search:
     members = sets.select(F.explode(F.array(*first)).alias("node"), "id")
     nodes, inside, tested, links = [], [], [], []
     for level in range(1, LEVELS + 1):
-        # The leader is the id nearest to the node's own number, another one in each tree.
-        own = F.col("node").bitwiseAND(F.lit(2**62 - 1))
-        found = written(
-            members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.col("id").bitwiseXOR(own)).alias("near")).where("size > 1")
-            .select("node", "size", F.col("near").bitwiseXOR(own).alias("leader")),
-            "nodes",
-        )
+        # The smallest id leads, so a large group has the same leader in most of its nodes, and few pairs to test.
+        found = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
+        found = written(found.where("size > 1"), "nodes")
         kept = written(members.join(found, "node"), "members")
         pairs = kept.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         for earlier in tested:
