@@ -38,6 +38,8 @@ TREES = 12
 #: A node with more sets outside its leader's group branches again, down to the deepest level.
 SMALL_NODE = 256
 LEVELS = 3
+#: Leaders that a group of similar sets has at most, over all its nodes.
+LEADERS = 4
 #: Sets on either side of one exhaustive comparison.
 BLOCK = 512
 #: Share of equal coordinates below which a pair isn't confirmed on full sets; at
@@ -246,9 +248,12 @@ def _descend(sets: DataFrame, texts: DataFrame) -> _Search:
     members = sets.select(F.explode(F.array(*first)).alias("node"), "id")
     nodes, inside, tested, links = [], [], [], []
     for level in range(1, LEVELS + 1):
-        # The smallest id leads, so a large group has the same leader in most of its nodes, and few pairs to test.
-        found = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
-        found = written(found.where("size > 1"), "nodes")
+        # The leader is the id nearest to one of a few numbers, by the node. A large group thus has few
+        # leaders, and few pairs to test, but also more than one chance that its members link with one.
+        order = F.get(F.array(*[F.lit(int(n >> np.uint64(2))) for n in mix(np.arange(1, LEADERS + 1, dtype=np.uint64))]), F.pmod("node", F.lit(LEADERS)).cast("int"))
+        near = F.min(F.col("id").bitwiseXOR(order)).alias("near")
+        found = members.groupBy("node").agg(F.count("*").alias("size"), near).where("size > 1")
+        found = written(found.select("node", "size", F.col("near").bitwiseXOR(order).alias("leader")), "nodes")
         kept = written(members.join(found, "node"), "members")
         pairs = kept.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         for earlier in tested:
