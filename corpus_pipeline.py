@@ -14,10 +14,19 @@ from eventprep.llm.jobs import read_ranks
 from eventprep.llm.shared import written
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the documents has it in any case of letters."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _having(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is among ``ids``; a missing id counts as an id."""
-    ids = ids.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = _free(docs, "_kept")
+    ids = ids.select(F.col("doc_id").alias(kept)).distinct()
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(kept)), "left_semi")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,10 +46,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out whole documents, so that every source comes near its target."""
+    doc, times, copy = (_free(docs, name) for name in ("_doc", "_copies", "_copy"))
     copies: Column = mixing.copies_taken(F.col("taken"), F.col("size"))
-    mixed = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.max(copies).alias("_copies")).where("_copies > 0")
-    taken = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_doc")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))
+    mixed = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias(doc)).agg(F.max(copies).alias(times)).where(F.col(times) > 0)
+    taken = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col(doc)))
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

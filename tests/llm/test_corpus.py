@@ -51,6 +51,15 @@ def test_mixing_stage_keeps_documents_without_words(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.mix(spark, docs, "").collect() if r.doc_id < 3) == [0, 1, 2]
 
 
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    docs = documents(spark, ["some words here", "some words here", None])
+    for name in ("_kept", "_Doc", "_copies", "_copy"):
+        docs = docs.withColumn(name, F.lit(name))
+    for stage in (corpus_pipeline.remove_exact_copies, corpus_pipeline.mix):
+        rows = stage(spark, docs, "").collect()
+        assert rows and all(r[name] == name for r in rows for name in ("_kept", "_Doc", "_copies", "_copy"))
+
+
 def test_shards_only_grow_into_the_new_one(spark):
     texts = ODD + [str(i) for i in range(500)]
     rows = assign_shards(documents(spark, texts), 40).collect()
