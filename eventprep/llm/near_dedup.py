@@ -36,12 +36,11 @@ SIMILARITY_PERCENT = 75
 COORDINATES = 64
 TREES = 12
 #: A node with more sets outside its leader's group branches again, down to the deepest level.
-SMALL_NODE = 256
+#: To compare a set with about so many others takes as long as to send it down one more branch.
+SMALL_NODE = 1024
 LEVELS = 3
-#: Leaders that a group of similar sets has at most, over all its nodes.
-LEADERS = 4
 #: Sets on either side of one exhaustive comparison.
-BLOCK = 512
+BLOCK = 1024
 #: Share of equal coordinates below which a pair isn't confirmed on full sets; at
 #: similarity 0.75 a signature falls below it about once in 200,000 pairs.
 LEAST_ESTIMATE = 0.5
@@ -136,6 +135,12 @@ def _estimated(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(own("a"), "a").join(own("b"), "b").where(same >= LEAST_ESTIMATE * COORDINATES).select("a", "b")
 
 
+def _agreeing(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """In how many of the 64 one-byte coordinates each signature equals ``one``; eight are added at once."""
+    lanes = (signatures == one).view(np.uint64).sum(1)
+    return (lanes * np.uint64(0x0101010101010101)) >> np.uint64(56)
+
+
 def _sampled(hashes: np.ndarray, starts: np.ndarray, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which sets may be similar enough to set ``i`` by their samples, and which surely are.
 
@@ -174,7 +179,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             everyone, inside = mine[every[start:end]], group[start:end]
             for i in mine[rest[start:end]]:
                 other = everyone[group[everyone] != group[i]]
-                other = other[(signatures[other] == signatures[i]).sum(1) >= LEAST_ESTIMATE * COORDINATES]
+                other = other[_agreeing(signatures[other], signatures[i]) >= LEAST_ESTIMATE * COORDINATES]
                 if len(other):
                     similar, surely = _sampled(hashes, starts, i, other)
                     pairs.append(np.stack([np.minimum(ids[i], ids[other[similar]]), np.maximum(ids[i], ids[other[similar]])]))
@@ -205,7 +210,8 @@ def _outside_leaders(nodes: DataFrame, members: DataFrame, groups: DataFrame, se
 
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Keep those of the written ``pairs`` whose full shingle sets are similar enough."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Both sides grow with the corpus, so neither is broadcast.
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().hint("merge")
     full = written(documents.join(ids, "doc_id").mapInArrow(_full_sets, "id long, shingles array<long>"), "sets")
     own = lambda side: full.select(F.col("id").alias(side), F.col("shingles").alias(f"shingles_{side}"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -248,14 +254,16 @@ def _descend(sets: DataFrame, texts: DataFrame) -> _Search:
     members = sets.select(F.explode(F.array(*first)).alias("node"), "id")
     nodes, inside, tested, links = [], [], [], []
     for level in range(1, LEVELS + 1):
-        # The leader is the id nearest to one of a few numbers, by the node. A large group thus has few
-        # leaders, and few pairs to test, but also more than one chance that its members link with one.
-        order = F.get(F.array(*[F.lit(int(n >> np.uint64(2))) for n in mix(np.arange(1, LEADERS + 1, dtype=np.uint64))]), F.pmod("node", F.lit(LEADERS)).cast("int"))
-        near = F.min(F.col("id").bitwiseXOR(order)).alias("near")
-        found = members.groupBy("node").agg(F.count("*").alias("size"), near).where("size > 1")
-        found = written(found.select("node", "size", F.col("near").bitwiseXOR(order).alias("leader")), "nodes")
-        kept = written(members.join(found, "node"), "members")
-        pairs = kept.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        sizes = written(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "sizes")
+        kept = written(members.join(sizes, "node"), "members")
+        # The leader is the member that shares tokens with the most others. In a group of edited copies
+        # that is one near its middle, the same in most nodes, so few pairs link most of the group.
+        shared = kept.groupBy("id").agg(F.sum("size").alias("shared"))
+        leader = F.max(F.struct("shared", (-F.col("id")).alias("id")))["id"]
+        found = kept.join(shared, "id").groupBy("node").agg(F.first("size").alias("size"), (-leader).alias("leader"))
+        found = written(found, "nodes")
+        led = kept.join(found.select("node", "leader"), "node").where("id <> leader")
+        pairs = led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         for earlier in tested:
             pairs = pairs.join(earlier, ["a", "b"], "left_anti")
         tested.append(written(_estimated(pairs, sets), "pairs"))
@@ -277,7 +285,7 @@ def _descend(sets: DataFrame, texts: DataFrame) -> _Search:
         tries = F.when(F.pmod(F.xxhash64("node"), F.lit(3)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
         branch = kept.join(open_, "node", "left_semi").select("node", "id", F.explode(tries).alias("try")).join(sets, "id")
         at = F.pmod(F.xxhash64("node", "try"), F.lit(COORDINATES)).cast("int")
-        members = branch.select(F.xxhash64("node", "try", token(at)).alias("node"), "id")
+        members = written(branch.select(F.xxhash64("node", "try", token(at)).alias("node"), "id"), "branches")
     return _Search(_united(nodes), _united(inside), _united(tested), _united(links), groups)
 
 
