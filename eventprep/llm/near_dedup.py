@@ -7,9 +7,9 @@ likely to follow a common path. Nodes with few open pairs left are compared
 exhaustively. Independent trees bring the chance to miss a pair near zero, and
 each link is confirmed on the full sets.
 
-Only the links that connect documents matter for the groups, so a node first
+Only the links that connect documents matter for the groups, so a first node
 compares its members with one leader. After those links are joined into groups,
-only members outside the leader's group are compared with the whole node. There a
+only members outside a node's largest group are compared with the whole node. There a
 pair leaves its task only if samples of both sets agree too, and members that are
 surely linked count as one group at once. A thousand near copies thus cost
 thousands of links, not a million.
@@ -18,7 +18,6 @@ thousands of links, not a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -35,7 +34,7 @@ SIMILARITY_PERCENT = 75
 #: Coordinates of a signature.
 COORDINATES = 64
 TREES = 12
-#: A node with more sets outside its leader's group branches again, down to the deepest level.
+#: A node with more sets outside its largest group branches again, down to the deepest level.
 #: To compare a set with about so many others takes as long as to send it down one more branch.
 SMALL_NODE = 1024
 LEVELS = 3
@@ -163,7 +162,7 @@ def _sampled(hashes: np.ndarray, starts: np.ndarray, i: int, others: np.ndarray)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of similar sets in each block, from its members outside the leader's group to all others."""
+    """Links of similar sets in each block, from its members outside the largest group to all others."""
     for table in sorted_groups(batches, "block"):
         table = table.combine_chunks()
         block, ids, group, rest, every = (table.column(c).to_numpy() for c in ("block", "id", "component", "rest", "every"))
@@ -188,13 +187,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _outside_leaders(nodes: DataFrame, members: DataFrame, groups: DataFrame, sets: DataFrame, samples: DataFrame) -> DataFrame:
-    """Similar pairs in each node between a member outside its leader's group and a member of another group."""
-    inside = _named(members, "id", groups, "component").join(_named(nodes, "leader", groups, "lead"), "node").withColumn("rest", F.col("component") != F.col("lead"))
-    inside = written(inside, "inside")
-    rests = inside.where("rest").groupBy("node").agg(F.count("*").alias("rests"))
+def _outside_largest(inside: DataFrame, sets: DataFrame, samples: DataFrame) -> DataFrame:
+    """Similar pairs in each node between a member outside its largest group and a member of another group."""
     parts = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
-    rows = inside.drop("rest").join(rests, "node").withColumns({"wide": parts("size"), "high": parts("rests")})
+    rows = written(inside, "inside").withColumns({"wide": parts("size"), "high": parts("rests")})
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     outside, alone = F.col("component") != F.col("lead"), (F.col("wide") == 1) & (F.col("high") == 1)
     upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -228,65 +224,44 @@ def _named(df: DataFrame, key: str, groups: DataFrame, out: str) -> DataFrame:
     return df.join(groups, F.col(key) == F.col("_id"), "left").withColumn(out, F.coalesce("_c", key)).drop("_id", "_c")
 
 
-def _united(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)
+def _link_leaders(members: DataFrame, sets: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare the members ``(node, id, size)`` of each node with its leader: the pairs compared, and those that are similar.
 
-
-@dataclass(frozen=True)
-class _Search:
-    """What descending the trees has found."""
-
-    nodes: DataFrame  # (node, size, leader) whose members are still to be compared
-    members: DataFrame  # (node, id)
-    tested: DataFrame  # pairs (a, b) of a member and a leader whose full sets were compared
-    links: DataFrame  # those that are similar
-    groups: DataFrame  # (id, component) by these links
+    The leader is the member that shares tokens with the most others. In a group of edited copies that
+    is one near its middle, the same in most nodes, so few pairs link most of the group.
+    """
+    shared = members.groupBy("id").agg(F.sum("size").alias("shared"))
+    first = F.max(F.struct("shared", (-F.col("id")).alias("id")))["id"]
+    leaders = written(members.join(shared, "id").groupBy("node").agg((-first).alias("leader")), "leaders")
+    led = members.join(leaders, "node").where("id <> leader")
+    pairs = led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    tested = written(_estimated(pairs, sets), "pairs")
+    return tested, written(_confirmed(tested, texts), "links")
 
 
-def _descend(sets: DataFrame, texts: DataFrame) -> _Search:
-    """Branch the sets into nodes, and link each node's members to its leader.
+def _descend(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Branch nodes until each has few members outside its largest group; returns the rows to compare.
 
-    A node branches again only while many of its members are outside the leader's group: members
-    inside it are connected already, so a large group of near copies stays where it is.
+    Members of one group are connected already, so a large group of near copies stays where it is.
     """
-    token = lambda k: F.get("signature", k)
-    first = [F.xxhash64(F.lit(tree), F.lit(k), token(F.lit(k))) for tree, k in _roots()]
-    members = sets.select(F.explode(F.array(*first)).alias("node"), "id")
-    nodes, inside, tested, links = [], [], [], []
+    small = []
     for level in range(1, LEVELS + 1):
-        sizes = written(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "sizes")
-        kept = written(members.join(sizes, "node"), "members")
-        # The leader is the member that shares tokens with the most others. In a group of edited copies
-        # that is one near its middle, the same in most nodes, so few pairs link most of the group.
-        shared = kept.groupBy("id").agg(F.sum("size").alias("shared"))
-        leader = F.max(F.struct("shared", (-F.col("id")).alias("id")))["id"]
-        found = kept.join(shared, "id").groupBy("node").agg(F.first("size").alias("size"), (-leader).alias("leader"))
-        found = written(found, "nodes")
-        led = kept.join(found.select("node", "leader"), "node").where("id <> leader")
-        pairs = led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        for earlier in tested:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        tested.append(written(_estimated(pairs, sets), "pairs"))
-        links.append(written(_confirmed(tested[-1], texts), "links"))
-        groups = connected_components(_united(links))
-        large = kept.where(F.col("size") > SMALL_NODE)
-        if level == LEVELS or large.isEmpty():
-            nodes.append(found)
-            inside.append(kept.select("node", "id"))
-            break
-        led = _named(found.where(F.col("size") > SMALL_NODE), "leader", groups, "lead").select("node", "lead")
-        outside = _named(large, "id", groups, "component").join(led, "node").where("component <> lead").groupBy("node").count()
-        open_ = written(outside.where(F.col("count") > SMALL_NODE).select("node"), "open")
-        nodes.append(found.join(open_, "node", "left_anti"))
-        inside.append(kept.join(open_, "node", "left_anti").select("node", "id"))
+        members = written(_named(members.select("node", "id"), "id", groups, "component"), "members")
+        parts = members.groupBy("node", "component").agg(F.count("*").alias("n"))
+        nodes = parts.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"))
+        nodes = nodes.select("node", "size", F.col("most.component").alias("lead"), (F.col("size") - F.col("most.n")).alias("rests"))
+        nodes = written(nodes.where("rests > 0"), "nodes")
+        large = F.col("rests") > (SMALL_NODE if level < LEVELS else float("inf"))
+        small.append(members.join(nodes.where(~large), "node"))
+        open_ = nodes.where(large).select("node")
         if open_.isEmpty():
             break
         # One coordinate more, and a second one in every third node.
         tries = F.when(F.pmod(F.xxhash64("node"), F.lit(3)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-        branch = kept.join(open_, "node", "left_semi").select("node", "id", F.explode(tries).alias("try")).join(sets, "id")
+        branch = members.join(open_, "node").select("node", "id", F.explode(tries).alias("try")).join(sets, "id")
         at = F.pmod(F.xxhash64("node", "try"), F.lit(COORDINATES)).cast("int")
-        members = written(branch.select(F.xxhash64("node", "try", token(at)).alias("node"), "id"), "branches")
-    return _Search(_united(nodes), _united(inside), _united(tested), _united(links), groups)
+        members = branch.select(F.xxhash64("node", "try", F.get("signature", at)).alias("node"), "id")
+    return reduce(DataFrame.union, small)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -310,12 +285,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = F.col("doc_id") == F.col("id")
     sets = written(described.join(same, ["set_a", "set_b"]).where(first).select("id", "signature").dropDuplicates(["id"]), "distinct_sets")
 
-    search = _descend(sets, texts)
+    tokens = [F.xxhash64(F.lit(tree), F.lit(k), F.get("signature", F.lit(k))) for tree, k in _roots()]
+    roots = sets.select(F.explode(F.array(*tokens)).alias("node"), "id")
+    roots = written(roots.join(roots.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node"), "roots")
+    tested, links = _link_leaders(roots, sets, texts)
+    inside = _descend(roots, connected_components(links), sets)
     # Pairs that were refused above meet again here; their full sets need no second look.
     samples = described.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "sample")
-    others = _outside_leaders(search.nodes, search.members, search.groups, sets, samples).join(search.tested, ["a", "b"], "left_anti")
-    more = _confirmed(written(others, "pairs"), texts)
-    groups = connected_components(search.links.union(more))
+    others = _outside_largest(inside, sets, samples).join(tested, ["a", "b"], "left_anti")
+    groups = connected_components(links.union(_confirmed(written(others, "pairs"), texts)))
 
     reached = same.join(groups.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
     reached = reached.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
