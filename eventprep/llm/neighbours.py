@@ -123,6 +123,20 @@ def _merge(k: int):
     return run
 
 
+def _search(has: DataFrame, asks: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of the vectors that share a bucket with each query, compared in blocks."""
+    parts = lambda df, most, out: df.groupBy("bucket").agg(F.ceil(F.count("*") / most).cast("int").alias(out))
+    # A row for every bucket: tables times signed axes, however many vectors there are.
+    split = F.broadcast(written(parts(has, BLOCK_VECTORS, "wide").join(parts(asks, BLOCK_QUERIES, "high"), "bucket"), "buckets"))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    blocks = has.join(split, "bucket").select("bucket", own("wide").alias("x"), all_of("high").alias("y"), F.lit(False).alias("query"), "id", "vector")
+    blocks = blocks.union(asks.join(split, "bucket").select("bucket", all_of("wide").alias("x"), own("high").alias("y"), F.lit(True).alias("query"), "id", "vector"))
+    blocks = blocks.select(F.xxhash64("bucket", "x", "y").alias("block"), "query", "id", "vector").repartition("block").sortWithinPartitions("block")
+    lists = blocks.mapInArrow(_compare(k), "query long, ids array<long>, scores array<double>")
+    return lists.repartition("query").sortWithinPartitions("query").mapInArrow(_merge(k), "query long, near long, score double")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """Find the ``k`` vectors with the largest inner product for every row where ``is_query`` holds.
 
@@ -147,21 +161,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     asked = written(rows.where("asks").select("vec_id", "vector"), "queries")
     queries = written(asked.select("vector").distinct().withColumn("id", F.monotonically_increasing_id()), "distinct_queries")
 
-    has, asks = _hashed(classes.select("id", "vector"), 1), _hashed(queries.select("id", "vector"), PROBES)
-    parts = lambda df, most, out: df.groupBy("bucket").agg(F.ceil(F.count("*") / most).cast("int").alias(out))
-    # A row for every bucket: tables times signed axes, however many vectors there are.
-    split = F.broadcast(written(parts(has, BLOCK_VECTORS, "wide").join(parts(asks, BLOCK_QUERIES, "high"), "bucket"), "buckets"))
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    blocks = has.join(split, "bucket").select("bucket", own("wide").alias("x"), all_of("high").alias("y"), F.lit(False).alias("query"), "id", "vector")
-    blocks = blocks.union(asks.join(split, "bucket").select("bucket", all_of("wide").alias("x"), own("high").alias("y"), F.lit(True).alias("query"), "id", "vector"))
-    blocks = blocks.select(F.xxhash64("bucket", "x", "y").alias("block"), "query", "id", "vector").repartition("block").sortWithinPartitions("block")
-    lists = blocks.mapInArrow(_compare(k + 1), "query long, ids array<long>, scores array<double>")
-    near = lists.repartition("query").sortWithinPartitions("query").mapInArrow(_merge(k + 1), "query long, near long, score double")
-
-    members = near.join(classes.select(F.col("id").alias("near"), "members"), "near").select("query", "score", F.explode("members").alias("vec_id"))
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    members = written(members.withColumn("place", best).where(F.col("place") <= k + 1).drop("place"), "nearest")
+
+    def named_nearest(has: DataFrame, asks: DataFrame) -> DataFrame:
+        near = _search(has, asks, k + 1)
+        members = near.join(classes.select(F.col("id").alias("near"), "members"), "near").select("query", "score", F.explode("members").alias("vec_id"))
+        return written(members.withColumn("place", best).where(F.col("place") <= k + 1).drop("place"), "nearest")
+
+    members = named_nearest(_hashed(classes.select("id", "vector"), 1), _hashed(queries.select("id", "vector"), PROBES))
+    # Queries whose buckets held too few vectors are compared with all of them.
+    full = members.groupBy("query").count().where(F.col("count") > k).select(F.col("query").alias("id"))
+    short = written(queries.join(full, "id", "left_anti"), "short_lists")
+    if not short.isEmpty():
+        together = lambda df: df.select(F.lit(0).cast("long").alias("bucket"), "id", "vector")
+        more = named_nearest(together(classes), together(short))
+        members = members.join(short.select(F.col("id").alias("query")), "query", "left_anti").unionByName(more)
     named = asked.join(queries, "vector").select(F.col("vec_id").alias("query_id"), F.col("id").alias("query"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return named.join(members, "query").where("query_id <> vec_id").withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

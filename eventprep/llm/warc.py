@@ -67,10 +67,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns ``page_id``, ``record_type``, ``refers_to``, ``url``, ``payload_digest`` and
     ``payload_bytes`` (of the stored payload), ``payload`` and ``record``: the record's exact
-    bytes. ``intact`` says whether the stored payload still has the digest in the header.
+    bytes. ``intact`` says whether the stored payload still has the digest in the header and the one it is stored under.
     """
     payloads = spark.read.schema(PAYLOADS).parquet(f"{folder}/payloads")
-    payloads = payloads.withColumns({"payload_digest": F.sha1("payload"), "payload_bytes": F.length("payload").cast("long")})
+    payloads = payloads.withColumns({"payload_digest": F.sha1("payload"), "payload_bytes": F.length("payload").cast("long"), "verified": F.sha2("payload", 256) == F.col("payload_key")})
     records = spark.read.schema(RECORDS).parquet(f"{folder}/records")
     field = lambda name, value="([^\r]*)": F.nullif(F.regexp_extract("header", f"\r\n{name}: {value}\r\n", 1), F.lit(""))
     kind = field("WARC-Type")
@@ -79,5 +79,5 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", kind.alias("record_type"), field("WARC-Refers-To", "<urn:page:([0-9-]+)>").cast("long").alias("refers_to"),
         field("WARC-Target-URI").alias("url"), "payload_digest", "payload_bytes", "payload",
         F.concat(F.col("header").cast("binary"), body, F.lit(b"\r\n\r\n")).alias("record"),
-        (F.coalesce("payload_digest", F.lit("")) == field("WARC-Payload-Digest", "sha1:([0-9a-f]*)")).alias("intact"),
+        F.coalesce(F.col("verified") & (F.col("payload_digest") == field("WARC-Payload-Digest", "sha1:([0-9a-f]*)")), F.lit(False)).alias("intact"),
     )

@@ -87,6 +87,25 @@ def test_archive_round_trip(spark, scratch):
     assert spark.read.parquet(f"{scratch}/archive/payloads").count() == 3
 
 
+def test_archive_notices_a_payload_under_a_wrong_digest(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "one"), (2, "u", "two")], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{scratch}/sound")
+    # Only the digest that "one" is stored under is changed; its bytes and header still agree.
+    wrong = F.when(F.col("payload_key") == F.sha2(F.lit("one"), 256), "0" * 64).otherwise(F.col("payload_key"))
+    for part in ("payloads", "records"):
+        spark.read.parquet(f"{scratch}/sound/{part}").withColumn("payload_key", wrong).write.parquet(f"{scratch}/changed/{part}")
+    assert {r.page_id: r.intact for r in warc.read_archive(spark, f"{scratch}/changed").collect()} == {1: False, 2: True}
+
+
+@pytest.mark.parametrize("rows", [2, 20, 21])
+def test_small_tables_give_every_candidate(spark, rows):
+    vectors = np.random.default_rng(rows).normal(size=(rows, 64)).tolist()
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, F.col("vec_id") == 0).orderBy("rank").collect()
+    scores = {i: float(np.dot(vectors[0], vectors[i])) for i in range(1, rows)}
+    assert [r.vec_id for r in found] == sorted(scores, key=lambda i: -scores[i])
+
+
 def test_neighbours_match_brute_force(spark):
     seed = np.random.default_rng(3)
     vectors = seed.normal(size=(600, 24))
