@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventprep.jobs.tables import TableFolder
-from eventprep.operators.joins import join_on_key
+from eventprep.operators.joins import join_on_key, join_repeated_keys
 from eventprep.plans import enrich as plans
 from eventprep.plans.cleanse import cleanse
 from eventprep.sources.tables import SnapshotTable
@@ -16,7 +16,7 @@ from eventprep.workspace import new_run_dir
 
 def _raw_join(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     tables = TableFolder(tables_dir)
-    return join_on_key(tables.click_log(spark), tables.item_feed(spark), "item_id", how)
+    return join_repeated_keys(tables.click_log(spark), tables.item_feed(spark), "item_id", how)
 
 
 def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:

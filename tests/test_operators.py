@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventprep.errors import QualityCheckError
+from eventprep.jobs import joins
 from eventprep.operators import cleanse as ops
 from eventprep.operators import quality, reports
 from eventprep.operators.compare import bag_diff, table_diff
 from eventprep.operators.dedup import dedup_rows, first_per_key, latest_per_key
-from eventprep.operators.joins import join_on_key
+from eventprep.operators.joins import join_on_key, join_repeated_keys
 from eventprep.operators.merge import upsert_by_key
-from eventprep.spec import STAGING_SCHEMA
+from eventprep.spec import CLICKS, ITEMS, STAGING_SCHEMA
 
 UTC = dt.timezone.utc
 
@@ -237,6 +238,24 @@ def test_salted_join_equals_plain_join(spark):
         salted_join(left, right, "k", "full")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
+def test_repeated_keys_join_like_others(spark, how):
+    keys = ["", "null", None, "A1", *[f"k{i}" for i in range(9)]]
+    left = spark.createDataFrame([(k, i % 40) for n, k in enumerate(keys) for i in range(90 // (n + 1))], "k string, a int")
+    right = spark.createDataFrame([(k, i % 7) for n, k in enumerate(reversed(keys)) for i in range(5 * n)] + [("zz", 1)], "k string, b int")
+    plain, spread = join_on_key(left, right, "k", how), join_repeated_keys(left, right, "k", how, pairs=50)
+    assert spread.columns == plain.columns
+    assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_no_task_joins_all_rows_of_a_repeated_key(spark, scratch):
+    for name, schema in (("click_log", CLICKS.raw_schema), ("item_feed", ITEMS.raw_schema)):
+        columns = [(F.lit("") if c == "item_id" else F.col("id").cast("string")).alias(c) for c in schema.names]
+        spark.range(6000).select(*columns).write.parquet(f"{scratch}/{name}.parquet")
+    parts = joins.join_inner(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 6000**2 and max(r["count"] for r in parts) < 6000**2 / 2
+
+
 def test_repeat_rows_in_chunks(spark):
     from eventprep.operators.compare import repeat_rows
 
