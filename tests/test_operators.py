@@ -248,11 +248,12 @@ def test_repeated_keys_join_like_others(spark, how):
     assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 
-def test_no_task_joins_all_rows_of_a_repeated_key(spark, scratch):
+@pytest.mark.parametrize("job", [joins.join_inner, joins.join_full])
+def test_no_task_joins_all_rows_of_a_repeated_key(spark, scratch, job):
     for name, schema in (("click_log", CLICKS.raw_schema), ("item_feed", ITEMS.raw_schema)):
         columns = [(F.lit("") if c == "item_id" else F.col("id").cast("string")).alias(c) for c in schema.names]
         spark.range(6000).select(*columns).write.parquet(f"{scratch}/{name}.parquet")
-    parts = joins.join_inner(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
+    parts = job(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in parts) == 6000**2 and max(r["count"] for r in parts) < 6000**2 / 2
 
 
