@@ -248,7 +248,7 @@ def test_repeated_keys_join_like_others(spark, how):
     assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 
-@pytest.mark.parametrize("job", [joins.join_inner, joins.join_full, joins.join_left])
+@pytest.mark.parametrize("job", [joins.join_inner, joins.join_full, joins.join_left, joins.join_right])
 def test_no_task_joins_all_rows_of_a_repeated_key(spark, scratch, job):
     for name, schema in (("click_log", CLICKS.raw_schema), ("item_feed", ITEMS.raw_schema)):
         columns = [(F.lit("") if c == "item_id" else F.col("id").cast("string")).alias(c) for c in schema.names]
