@@ -28,6 +28,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    # The made-up insult stands in one document in 50, so all of them are needed to learn and calibrate.
+    monkeypatch.setattr(toxicity, "DOCUMENTS_PER_PART", 400)
+    texts = [sentence(i, 12) + " vilex" * (i % 50 == 0) for i in range(3000)]
+    seen, train = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda rows: seen.append(rows) or train(rows))
+    docs = documents(spark, texts)
+    model = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") % 50 == 0).cast("int").alias("toxic")))
+    held = docs.where(F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(4)) == 0).count()
+    assert seen[0].count() == 3000 - held and seen[0].select("part").distinct().count() == 8
+    assert {r.doc_id for r in toxicity.score(docs, model).where(F.col("score") >= toxicity.CUT).collect()} == set(range(0, 3000, 50))
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, ODD)
     assert toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int")) == 0.0
