@@ -41,6 +41,14 @@ def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
     assert {r.doc_id for r in toxicity.score(docs, model).where(F.col("score") >= toxicity.CUT).collect()} == set(range(0, 3000, 50))
 
 
+def test_toxicity_joins_few_labels_like_many(spark, monkeypatch):
+    plans, written = [], toxicity.written
+    monkeypatch.setattr(toxicity, "written", lambda df, label: plans.append(df._jdf.queryExecution().toString()) or written(df, label))
+    docs = documents(spark, ODD)
+    toxicity.fit(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
+    assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, ODD)
     assert toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int")) == 0.0
