@@ -2,8 +2,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from eventprep.llm import line_dedup
 from eventprep.llm.components import connected_components
 from eventprep.llm.exact_dedup import exact_duplicates
 from eventprep.llm.line_dedup import duplicate_lines, remove_lines, within_edits
@@ -128,6 +130,15 @@ def test_longer_lines_may_differ_by_more_edits(spark):
     assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_keys_grow_with_the_length_of_a_line():
+    line = sentence(5, 2000)
+    found = []
+    for length in (600, 1200, 2400, 4800):
+        columns = {"id": pa.array([1]), "line": pa.array([line[:length]]), "length": pa.array([length], pa.int32())}
+        found.append(sum(b.num_rows for b in line_dedup._long_keys(iter([pa.RecordBatch.from_pydict(columns)]), 1)) / length)
+    assert max(found) < 0.2
+
+
 def test_lines_are_removed_and_odd_texts_pass(spark):
     docs = documents(spark, ["one\ntwo\none", *ODD])
     left = {r.doc_id: r.text for r in remove_lines(docs, duplicate_lines(docs)).collect()}
