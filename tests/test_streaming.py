@@ -1,6 +1,7 @@
 """Streaming queries over several micro-batches and restarts."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -327,3 +328,21 @@ def test_hourly_counts_take_late_clicks_and_survive_a_restart(spark, scratch):
     ])
     assert run() == {1: 3, 2: 1}
     assert run() == {1: 3, 2: 1}
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_message_table_is_read_whole_as_a_file_or_a_folder(spark, scratch, as_folder):
+    from eventprep.jobs.tables import TableFolder
+
+    folder = Path(scratch) / "tables" / "click_messages.parquet"
+    records = [(i, None, b"made up", "clicks", 0, None) for i in range(6)]
+    spark.createDataFrame(records, MESSAGE_SCHEMA).repartition(1 + as_folder).write.parquet(str(folder))
+    if not as_folder:
+        written = next(folder.glob("part-*"))
+        folder = Path(scratch) / "single" / folder.name
+        folder.parent.mkdir()
+        folder.write_bytes(written.read_bytes())
+    tables = TableFolder(str(folder.parent))
+    assert tables.messages(spark, "click_messages").count() == 6
+    drain(start_files(read_stream(spark, tables.topic("click_messages")), f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert spark.read.parquet(f"{scratch}/out").count() == 6
