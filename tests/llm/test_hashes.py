@@ -1,6 +1,7 @@
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from eventprep.llm import byte_bpe
 from eventprep.llm.hashed_text import hash_slices
@@ -37,3 +38,20 @@ def test_very_long_words_are_merged_quickly_and_alike():
     began = time.process_time()
     assert len(pairs.encode([letters])[0]) < len(letters)
     assert time.process_time() - began < 60
+
+
+def test_pieces_keep_their_ids_when_the_cache_grows_and_starts_anew(monkeypatch):
+    texts = [f"word{i} wort{i * 7919} {i * 31} it's" for i in range(60)]
+
+    def encoded(pairs, size):
+        slices = (pa.array(texts[i : i + size]) for i in range(0, len(texts), size))
+        return [ids[a:b].tolist() for s in slices for _, _, ids, cuts in byte_bpe.encode_texts(s, pairs) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+    ranks = byte_bpe.parse_ranks(read_ranks())
+    at_once = encoded(byte_bpe.BytePairs(ranks), len(texts))
+    assert encoded(byte_bpe.BytePairs(ranks), 7) == at_once
+    monkeypatch.setattr(byte_bpe, "CACHED_PIECES", 20)
+    pairs = byte_bpe.BytePairs(ranks)
+    assert encoded(pairs, 7) == at_once
+    # Only the pieces of the last slices are held.
+    assert len(pairs.hashes) < 60
