@@ -5,11 +5,12 @@ import re
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from eventprep.llm import line_dedup
+from eventprep.llm import line_dedup, near_dedup
 from eventprep.llm.components import connected_components
 from eventprep.llm.exact_dedup import exact_duplicates
 from eventprep.llm.line_dedup import duplicate_lines, remove_lines, within_edits
 from eventprep.llm.near_dedup import near_duplicates
+from eventprep.llm.shared import written
 from tests.llm.rows import COLUMNS, ODD, documents, sentence
 
 
@@ -50,6 +51,28 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_links_are_confirmed_without_a_shuffle_of_texts(spark, monkeypatch):
+    plans = []
+
+    def noted(df, label):
+        if label == "sets":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, label)
+
+    monkeypatch.setattr(near_dedup, "written", noted)
+    texts = near_texts()
+    rows = near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(components(texts)))
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
+def test_only_sets_that_links_need_are_made(spark):
+    texts = [None, *near_texts()]
+    ids = spark.createDataFrame([(3,), (7,), (3,), (0,)], "id long")
+    found = near_dedup._full_sets(documents(spark, texts), ids).collect()
+    assert {r.id: len(r.shingles) for r in found} == {i: len(shingles(texts[i])) for i in (0, 3, 7)}
+
+
 def test_near_duplicates_without_id_or_rows(spark):
     rows = near_duplicates(spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c")], "doc_id long, text string")).collect()
     assert sorted((r.doc_id is None, r.component_id, r.kept) for r in rows if r.doc_id == 4) == [(False, 4, True)]
